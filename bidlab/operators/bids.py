@@ -58,11 +58,13 @@ def select_fuel(bids: DataFrame, fuel: str = "Coal") -> DataFrame:
 
 
 def with_market_date(bids: DataFrame, text_col: str = "Date") -> DataFrame:
-    """Add the parsed market ``date`` with its ``month`` and ``day`` of month."""
+    """Add the parsed ``market_date`` with its ``month`` and ``day`` of month.
+
+    Spark resolves names without regard to case, so the parsed day must not be
+    added as ``date`` beside the feed's ``Date``: that would replace it.
+    """
     d = parse_market_date(text_col)
-    return bids.withColumn("date", d).withColumns(
-        {"month": F.month("date"), "day": F.dayofmonth("date")}
-    )
+    return bids.withColumns({"market_date": d, "month": F.month(d), "day": F.dayofmonth(d)})
 
 
 def dedupe_deliveries(bids: DataFrame) -> DataFrame:

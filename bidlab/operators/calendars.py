@@ -42,10 +42,11 @@ def exclude_holidays(bids: DataFrame, holidays: DataFrame, text_col: str = "Date
 
 
 def rebuild_date(df: DataFrame, year: int = 2018, text_col: str = "Date") -> DataFrame:
-    """Add ``date``: the bid's month and day placed in ``year``, null where that
-    day does not exist (29 February of a common year) or the text is unreadable."""
+    """Add ``folded_date``: the bid's month and day placed in ``year``, null where
+    that day does not exist (29 February of a common year) or the text is
+    unreadable."""
     parsed = parse_market_date(F.col(text_col))
-    return df.withColumn("date", fold_to_year(F.month(parsed), F.dayofmonth(parsed), year))
+    return df.withColumn("folded_date", fold_to_year(F.month(parsed), F.dayofmonth(parsed), year))
 
 
 def season_labels(dates: DataFrame) -> DataFrame:

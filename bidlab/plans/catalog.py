@@ -148,14 +148,14 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed market date, month and day of every bid."""
-    return bidops.with_market_date(_bids(spark, data_dir)).select(
-        "bid_id", "Date", "date", "month", "day"
-    )
+    parsed = bidops.with_market_date(_bids(spark, data_dir))
+    return parsed.select("bid_id", "Date", F.col("market_date").alias("date"), "month", "day")
 
 
 def fold_to_year(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Each bid's market date rebuilt in ``year``; impossible dates are null."""
-    return cal.rebuild_date(_bids(spark, data_dir), year).select("bid_id", "Date", "date")
+    folded = cal.rebuild_date(_bids(spark, data_dir), year)
+    return folded.select("bid_id", "Date", F.col("folded_date").alias("date"))
 
 
 def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +333,7 @@ def holiday_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bid_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    dates = bidops.with_market_date(_bids(spark, data_dir)).select("date")
+    dates = bidops.with_market_date(_bids(spark, data_dir)).select(F.col("market_date").alias("date"))
     return dates.where(F.col("date").isNotNull()).distinct()
 
 

@@ -25,20 +25,21 @@ REJECT_COLUMNS = ("bid_id", "Date", "PP", "reason")
 
 
 def classify_bids(bids: DataFrame) -> DataFrame:
-    """Add the parsed ``date`` and a rejection ``reason`` (null when accepted).
+    """Add the parsed ``market_date`` and a rejection ``reason`` (null when accepted).
 
     ``no_plant`` when ``PP`` is null, otherwise ``bad_date`` when ``Date`` does
     not read as a real day.
     """
     date = parse_market_date("Date")
     reason = F.when(F.col("PP").isNull(), F.lit("no_plant")).when(date.isNull(), F.lit("bad_date"))
-    return bids.withColumns({"date": date, "reason": reason})
+    return bids.withColumns({"market_date": date, "reason": reason})
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:
     """Clean bid rows from :func:`classify_bids` output."""
     measures = {c: nan_to_null(c) for c in ("Price", "Energy", "MC", "Clearing")}
-    return classified.where(F.col("reason").isNull()).withColumns(measures).select(*CLEAN_COLUMNS)
+    kept = classified.where(F.col("reason").isNull()).drop("Date").withColumns(measures)
+    return kept.withColumnRenamed("market_date", "date").select(*CLEAN_COLUMNS)
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def export_csv(df: DataFrame, path: str, sep: str = ";", decimal: str = ",", na:
     """Write a spreadsheet-friendly text file set with one header line.
 
     Numbers use ``decimal`` as the decimal mark, missing values are written as
-    ``na`` and there are no row numbers. Array columns must be widened first.
+    ``na`` and there are no row numbers. Text keeps its leading and trailing
+    spaces. Array columns must be widened first.
     """
     cols = []
     for field in df.schema.fields:
@@ -60,6 +61,8 @@ def export_csv(df: DataFrame, path: str, sep: str = ";", decimal: str = ",", na:
         .option("header", True)
         .option("nullValue", na)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -72,7 +75,8 @@ def read_csv_export(
         spark.read.option("sep", sep)
         .option("header", True)
         .option("nullValue", na)
-        .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     cols = []
