@@ -142,12 +142,15 @@ def score(model: PipelineModel, rows: DataFrame, slots: int = SLOTS, lags: int =
     return out.select("fuel", "company", "PP", "date", "Mc", "prediction")
 
 
-def feature_names(model: PipelineModel, sample: DataFrame) -> list[str]:
+def feature_names(model: PipelineModel, sample: DataFrame, slots: int = SLOTS, lags: int = LAGS) -> list[str]:
     """Name of every slot of the assembled vector, from its ML attributes.
 
+    ``sample`` is any frame of feature rows (only its schema is used).
     One-hot slots are named ``<column>_<level>``; the slot for values unseen
-    in training is ``<column>___unseen__``.
+    in training is named after the column alone.
     """
+    if "prices" in sample.columns:
+        sample = widen_prices(sample, slots, lags)
     assembled = PipelineModel(stages=model.stages[:-1]).transform(sample.limit(0))
     attrs = assembled.schema["features_vec"].metadata["ml_attr"]["attrs"]
     size = assembled.schema["features_vec"].metadata["ml_attr"]["num_attrs"]
@@ -166,13 +169,13 @@ def feature_names(model: PipelineModel, sample: DataFrame) -> list[str]:
     return out
 
 
-def feature_importance(model: PipelineModel, sample: DataFrame) -> DataFrame:
+def feature_importance(model: PipelineModel, sample: DataFrame, slots: int = SLOTS, lags: int = LAGS) -> DataFrame:
     """One row per encoded predictor with its normalised importance, largest first.
 
     The importance vector lives on the driver with the model (one number per
     predictor); it becomes a small DataFrame.
     """
-    names = feature_names(model, sample)
+    names = feature_names(model, sample, slots, lags)
     imp = model.stages[-1].featureImportances.toArray().tolist()
     spark = sample.sparkSession
     rows = list(zip(names, [float(v) for v in imp]))

@@ -467,7 +467,7 @@ def gbt_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each encoded predictor, largest first."""
     run = model_result(spark, data_dir)
-    return mdl.feature_importance(run.model, mdl.widen_prices(_features(spark, data_dir)))
+    return mdl.feature_importance(run.model, _features(spark, data_dir))
 
 
 def important_features(spark: SparkSession, data_dir: str, threshold: float = 0.022) -> DataFrame:
