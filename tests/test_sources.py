@@ -77,3 +77,50 @@ def test_quarantine_and_clean_cover_every_id(spark, sample_dir, scratch):
     assert both.count() == ids.count()
     assert both.distinct().count() == ids.count()
     assert clean.where(F.isnan("Price")).count() == 0
+
+
+def _write_xlsx(path, rows, date1904=False):
+    """A minimal workbook: shared strings for text, serial numbers for dates."""
+    import zipfile
+
+    strings, sheet_rows = [], []
+
+    def s(v):
+        if v not in strings:
+            strings.append(v)
+        return strings.index(v)
+
+    letters = "ABCD"
+    for i, row in enumerate(rows, start=1):
+        cells = []
+        for j, v in enumerate(row):
+            ref = f"{letters[j]}{i}"
+            if v is None:
+                continue
+            if isinstance(v, (int, float)):
+                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+            else:
+                cells.append(f'<c r="{ref}" t="s"><v>{s(v)}</v></c>')
+        sheet_rows.append(f'<row r="{i}">{"".join(cells)}</row>')
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    sheet = f'<worksheet {ns}><sheetData>{"".join(sheet_rows)}</sheetData></worksheet>'
+    sst = f'<sst {ns}>' + "".join(f"<si><t>{x}</t></si>" for x in strings) + "</sst>"
+    wb = f'<workbook {ns}><workbookPr date1904="{1 if date1904 else 0}"/></workbook>'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", wb)
+        z.writestr("xl/sharedStrings.xml", sst)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+
+
+def test_holiday_workbook_round_trip(spark, scratch):
+    # made-up calendar rows; 43101 is 2018-01-01 as a 1900-system day serial
+    path = os.path.join(scratch, "holidays.xlsx")
+    _write_xlsx(path, [
+        ["holiday", "kind", "region", "name"],
+        [43101, "national", None, "New year"],
+        [43101, "regional", "North", "Local "],
+        [None, "national", None, "no date"],
+        [43459, "national", None, "Christmas"],
+    ])
+    rows = sorted(load_holidays(spark, path, fmt="xlsx").collect())
+    assert [r.holiday for r in rows] == [dt.date(2018, 1, 1), dt.date(2018, 12, 25)]
