@@ -97,7 +97,8 @@ def feature_build(spark: SparkSession, data_dir: str) -> feat.FeatureBuild:
     return _memoised(
         spark, "features", data_dir,
         lambda: feat.write_features(
-            _bids(spark, data_dir), _holidays(spark, data_dir), run_dir(spark, data_dir)
+            _bids(spark, data_dir), _holidays(spark, data_dir), run_dir(spark, data_dir),
+            hourly=hourly_table(spark, data_dir),
         ),
     )
 

@@ -117,16 +117,19 @@ def write_features(
     fuels: Sequence[str] = FUELS,
     lags: int = LAGS,
     slots: int = SLOTS,
+    hourly: DataFrame | None = None,
 ) -> FeatureBuild:
     """Build and write the feature table below ``out_dir``.
 
     Intermediate tables (hourly means, lagged history) are written once and
     read back, which bounds recomputation if an executor is lost and lets the
-    three consumers of the hourly table share one scan of the feed. The
-    feature table is partitioned by month, so a month split reads only the
-    months it needs. Unlabelled rows go to their own table and are counted.
+    three consumers of the hourly table share one scan of the feed. Pass an
+    already materialised ``hourly`` table to reuse it. The feature table is
+    partitioned by month, so a month split reads only the months it needs.
+    Unlabelled rows go to their own table and are counted.
     """
-    hourly = write_table(hourly_means(bids, fuels), f"{out_dir}/hourly")
+    if hourly is None:
+        hourly = write_table(hourly_means(bids, fuels), f"{out_dir}/hourly")
     lagged = write_table(lagged_history(hourly, lags, slots), f"{out_dir}/lagged")
     unlabelled = write_table(unlabelled_plant_days(lagged), f"{out_dir}/unlabelled")
     feats = feature_rows(lagged, hourly, holidays).withColumn("month", F.month("date"))
