@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bidlab import LAGS, PLANT, SLOTS
 from bidlab.modeling import evaluation as ev
 from bidlab.modeling import model as mdl
-from bidlab.operators import audit, bids as bidops, calendars as cal, clearing, profiles, quality
+from bidlab.operators import audit, bids as bidops, calendars as cal, clearing, monitoring, profiles, quality
 from bidlab.plans import features as feat
 from bidlab.plans.model_run import company_models as fit_company_models
 from bidlab.plans.model_run import run_model, scoring_report, usable_splits
@@ -549,3 +549,16 @@ def plant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days, bid days, bid hours and longest idle run per plant."""
     hourly = hourly_table(spark, data_dir)
     return audit.plant_activity(feat.dense_plant_days(hourly), hourly)
+
+
+# --------------------------------------------------------------- monitoring
+
+
+def plant_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant-day's cost against the plant's trailing 30-day mean cost."""
+    return monitoring.plant_cost_history(profiles.daily_marginal_cost(hourly_table(spark, data_dir)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly level and spread of the main features per fuel."""
+    return monitoring.feature_drift(_features(spark, data_dir))
