@@ -37,6 +37,7 @@ from bidlab.operators.profiles import (
     day_index,
     densify_days,
     fuel_calendar,
+    fuel_month_ranges,
     lag_profiles,
     trim_warmup,
 )
@@ -72,6 +73,7 @@ __all__ = [
     "exclude_holidays",
     "filter_fuels",
     "fuel_calendar",
+    "fuel_month_ranges",
     "fuel_flags",
     "fuel_label_variants",
     "hourly_means",

@@ -1,7 +1,7 @@
 """Calendar features: holiday flags, seasons, day types and 0/1 indicators.
 
 The holiday calendar holds one row per listed date (a few dozen per year), so
-it is broadcast to whatever it is joined with.
+after a size check it is broadcast to whatever it is joined with.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlab.functions import day_type, fold_to_year, parse_market_date, season
+from bidlab.operators.sizing import broadcast_if_small
 
 
 def _holiday_dates(holidays: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def mark_holidays(df: DataFrame, holidays: DataFrame, date_col: str = "date") ->
     listed = _holiday_dates(holidays).select(
         F.col("holiday").alias("_holiday"), F.lit(True).alias("_listed")
     )
-    joined = df.join(F.broadcast(listed), F.col(date_col) == F.col("_holiday"), "left")
+    joined = df.join(broadcast_if_small(listed), F.col(date_col) == F.col("_holiday"), "left")
     return joined.withColumn("listed", F.coalesce("_listed", F.lit(False))).drop(
         "_holiday", "_listed"
     )
@@ -38,7 +39,7 @@ def exclude_holidays(bids: DataFrame, holidays: DataFrame, text_col: str = "Date
     """
     dates = _holiday_dates(holidays)
     cond = parse_market_date(F.col(text_col)) == F.col("holiday")
-    return bids.join(F.broadcast(dates), cond, "left_anti")
+    return bids.join(broadcast_if_small(dates), cond, "left_anti")
 
 
 def rebuild_date(df: DataFrame, year: int = 2018, text_col: str = "Date") -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlab.operators.sizing import broadcast_if_small
+
 CLEARING_DECIMALS = 8
 """Hourly clearing means are rounded before de-duplication, so a price shared
 by many plants (whose float means differ in the last bits) counts once."""
@@ -38,7 +40,8 @@ def daily_clearing_stats(distinct: DataFrame, skip_nulls: bool = False) -> DataF
 def attach_clearing(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Add each fuel-day's clearing statistics to plant-day rows (left join).
 
-    The statistics hold one row per fuel and day, a bounded calendar-sized
-    table, so they are broadcast and the plant-day rows are not shuffled.
+    The statistics hold one row per fuel and day, a calendar-sized table, so
+    after a size check they are broadcast and the wide plant-day rows are not
+    shuffled.
     """
-    return df.join(F.broadcast(stats), ["fuel", "date"], "left")
+    return df.join(broadcast_if_small(stats), ["fuel", "date"], "left")

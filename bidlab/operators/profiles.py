@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bidlab import LAGS, PLANT, SLOTS
 from bidlab.functions import coalesce_array, null_doubles
+from bidlab.operators.sizing import broadcast_if_small
 
 
 def plant_window() -> Window:
@@ -59,30 +60,46 @@ def daily_marginal_cost(hourly: DataFrame) -> DataFrame:
     return _known_plants(hourly).groupBy(*PLANT, "date").agg(F.avg("MC").alias("Mc"))
 
 
-def fuel_calendar(hourly: DataFrame, start: str = "month_start") -> DataFrame:
-    """Each fuel's market days: for every month in which the fuel has an hourly
-    row, the days from the 1st (or, with ``start="first_seen"``, from the first
-    day seen) to the last day seen that month.
+def fuel_month_ranges(hourly: DataFrame, start: str = "month_start") -> DataFrame:
+    """Each fuel's market days as ranges: for every month in which the fuel has
+    an hourly row, ``first_day`` (the 1st, or with ``start="first_seen"`` the
+    first day seen) and ``last_day`` (the last day seen that month).
 
-    At most one row per fuel and calendar day, so it is safe to broadcast.
+    One row per fuel and month, so it stays tiny however large the feed.
     """
     from bidlab.operators.bids import month_day_bounds
 
+    if start not in ("month_start", "first_seen"):
+        raise ValueError(f"start must be 'month_start' or 'first_seen', not {start!r}")
     bounds = month_day_bounds(hourly)
     lo = F.col("month_start") if start == "month_start" else F.col("first_day")
-    days = F.sequence(lo, F.col("last_day"), F.expr("INTERVAL 1 DAY"))
-    return bounds.select("fuel", F.explode(days).alias("date"))
+    return bounds.select("fuel", lo.alias("first_day"), "last_day")
+
 
+def _range_days() -> F.Column:
+    return F.explode(F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY")))
 
-def densify_days(daily: DataFrame, calendar: DataFrame, slots: int = SLOTS) -> DataFrame:
+
+def fuel_calendar(hourly: DataFrame, start: str = "month_start") -> DataFrame:
+    """Each fuel's market days, one row per fuel and day (see :func:`fuel_month_ranges`)."""
+    return fuel_month_ranges(hourly, start).select("fuel", _range_days().alias("date"))
+
+
+def densify_days(daily: DataFrame, ranges: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Every plant gets a row on every day of its fuel's calendar.
 
-    Observed plant-days keep ``Mc`` and ``prices``; the others get a null
-    ``Mc`` and ``slots`` null prices; ``observed`` tells which. The calendar
-    (one row per fuel and day) is broadcast to the distinct plants.
+    ``ranges`` holds the calendar as ``fuel, first_day, last_day`` rows (see
+    :func:`fuel_month_ranges`). Observed plant-days keep ``Mc`` and
+    ``prices``; the others get a null ``Mc`` and ``slots`` null prices;
+    ``observed`` tells which.
+
+    The distinct plants are joined to the month ranges (one row per fuel and
+    month, broadcast after a size check) and the days are generated after the
+    join, inside the tasks that hold the plants, so the grid is never
+    shuffled on the fuel key, which has only a handful of values.
     """
     plants = daily.select(*PLANT).distinct()
-    grid = plants.join(F.broadcast(calendar), "fuel")
+    grid = plants.join(broadcast_if_small(ranges), "fuel").select(*PLANT, _range_days().alias("date"))
     seen = daily.withColumn("observed", F.lit(True))
     return grid.join(seen, [*PLANT, "date"], "left").select(
         *PLANT,

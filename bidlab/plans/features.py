@@ -26,7 +26,7 @@ from bidlab.operators.clearing import attach_clearing, daily_clearing_stats, dis
 from bidlab.operators.profiles import (
     daily_profiles,
     densify_days,
-    fuel_calendar,
+    fuel_month_ranges,
     lag_profiles,
     trim_warmup,
 )
@@ -48,7 +48,7 @@ FEATURE_COLUMNS = (
 
 def dense_plant_days(hourly: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Every coal or gas plant on every day of its fuel's calendar."""
-    return densify_days(daily_profiles(hourly, slots), fuel_calendar(hourly), slots)
+    return densify_days(daily_profiles(hourly, slots), fuel_month_ranges(hourly), slots)
 
 
 def lagged_history(hourly: DataFrame, lags: int = LAGS, slots: int = SLOTS) -> DataFrame:

@@ -20,6 +20,7 @@ from bidlab.operators import (
     distinct_clearing,
     drop_zero_bids,
     fuel_calendar,
+    fuel_month_ranges,
     hourly_means,
     lag_profiles,
     rebuild_date,
@@ -126,6 +127,19 @@ def test_calendar_starts_at_month_start_or_first_seen(spark):
     assert seen == [3, 4, 5]
 
 
+def test_dense_grid_covers_each_plant_on_every_calendar_day(spark):
+    hourly = _hourly(spark, [
+        {"PP": "P1", "date": D(2018, 1, 2), "Hour": 1, "Price": 1.0, "MC": 1.0},
+        {"PP": "P2", "date": D(2018, 1, 4), "Hour": 1, "Price": 2.0, "MC": 1.0},
+        {"PP": "P2", "date": D(2018, 2, 2), "Hour": 1, "Price": 3.0, "MC": 1.0},
+    ])
+    dense = densify_days(daily_profiles(hourly, slots=1), fuel_month_ranges(hourly), slots=1)
+    got = sorted((r.PP, r.date, r.observed) for r in dense.collect())
+    days = [D(2018, 1, d) for d in range(1, 5)] + [D(2018, 2, 1), D(2018, 2, 2)]
+    seen = {("P1", D(2018, 1, 2)), ("P2", D(2018, 1, 4)), ("P2", D(2018, 2, 2))}
+    assert got == sorted((pp, d, (pp, d) in seen) for pp in ("P1", "P2") for d in days)
+
+
 def _gap_case(spark):
     """1-12 January; every price equals the day number; no bids on the 5th;
     no cost on the 11th."""
@@ -161,7 +175,7 @@ def test_lags_never_cross_plants(spark):
     for pp, base in (("P1", 100.0), ("P2", 200.0)):
         rows += [{"PP": pp, "date": D(2018, 1, d), "Hour": 1, "Price": base + d, "MC": 1.0} for d in range(1, 4)]
     hourly = _hourly(spark, rows)
-    dense = densify_days(daily_profiles(hourly, slots=1), fuel_calendar(hourly), slots=1)
+    dense = densify_days(daily_profiles(hourly, slots=1), fuel_month_ranges(hourly), slots=1)
     out = {(r.PP, r.date.day): r.lag_prices for r in lag_profiles(dense, lags=2, slots=1).collect()}
     assert out[("P1", 1)] == [None, None]
     assert out[("P2", 3)] == [202.0, 201.0]
