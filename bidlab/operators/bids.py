@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlab import FUELS
 from bidlab.functions import is_offered, nan_to_null, parse_market_date
+from bidlab.operators.ranking import number_in_order
 
 MEASURES = ("Price", "Energy", "MC", "Clearing")
 """The four numeric measures of a bid."""
@@ -149,8 +150,9 @@ def category_codes(bids: DataFrame, cols: Sequence[str] = ("Company", "PP")) ->
     """Number each column's distinct non-null values from 1 in byte order.
 
     Values that differ only in case, spacing or Unicode form are separate
-    levels. The levels are the plant and company dimension, which the model's
-    encoder holds in full anyway; ranking runs once per column.
+    levels. The levels are numbered over range slices of the sorted levels
+    (:func:`~bidlab.operators.ranking.number_in_order`), so no column's
+    levels have to fit in one task.
     """
     levels = None
     for c in cols:
@@ -158,5 +160,6 @@ def category_codes(bids: DataFrame, cols: Sequence[str] = ("Company", "PP")) ->
             F.col("value").isNotNull()
         )
         levels = part if levels is None else levels.unionByName(part)
-    w = Window.partitionBy("column").orderBy("value")
-    return levels.distinct().withColumn("code", F.row_number().over(w).cast("int"))
+    return number_in_order(levels.distinct(), "column", "value", "code").select(
+        "column", "value", "code"
+    )

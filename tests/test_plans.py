@@ -44,3 +44,20 @@ def test_feature_plan_stays_in_the_jvm_and_partitioned(spark, sample_dir, capsys
     scan = plan[plan.index("Scan parquet"):]
     assert "PushedFilters: [In(Fuel" in scan or "PushedFilters: [IsNotNull(Fuel)" in scan
     assert "received_at" not in scan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_numbering_over_slices_equals_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from bidlab.operators.ranking import number_in_order
+
+    # one hot group holds four fifths of the rows; values are unique hashes
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 5 < 4, "hot").otherwise("cold").alias("g"),
+        F.sha1(F.col("id").cast("string")).alias("v"),
+    )
+    got = number_in_order(df, "g", "v")
+    want = df.withColumn("code", F.row_number().over(Window.partitionBy("g").orderBy("v")).cast("int"))
+    assert got.count() == 3000
+    assert got.exceptAll(want).count() == 0
