@@ -31,6 +31,7 @@ from bidlab.operators.calendars import (
     with_calendar,
 )
 from bidlab.operators.clearing import attach_clearing, daily_clearing_stats, distinct_clearing
+from bidlab.operators.market import fuel_day_supply
 from bidlab.operators.profiles import (
     daily_marginal_cost,
     daily_profiles,
@@ -73,6 +74,7 @@ __all__ = [
     "exclude_holidays",
     "filter_fuels",
     "fuel_calendar",
+    "fuel_day_supply",
     "fuel_month_ranges",
     "fuel_flags",
     "fuel_label_variants",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bidlab import LAGS, PLANT, SLOTS
 from bidlab.modeling import evaluation as ev
 from bidlab.modeling import model as mdl
-from bidlab.operators import audit, bids as bidops, calendars as cal, clearing, monitoring, profiles, quality
+from bidlab.operators import audit, bids as bidops, calendars as cal, clearing, market, monitoring, profiles, quality
 from bidlab.plans import features as feat
 from bidlab.plans.model_run import company_models as fit_company_models
 from bidlab.plans.model_run import run_model, scoring_report, usable_splits
@@ -559,6 +559,11 @@ def plant_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.plant_cost_history(profiles.daily_marginal_cost(hourly_table(spark, data_dir)))
 
 
+def fuel_day_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants bidding, bid records, offered energy and prices per fuel, day and hour."""
+    return market.fuel_day_supply(bidops.offered_plant_bids(_bids(spark, data_dir)))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly level and spread of the main features per fuel."""
     return monitoring.feature_drift(_features(spark, data_dir))

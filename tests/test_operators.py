@@ -20,9 +20,11 @@ from bidlab.operators import (
     distinct_clearing,
     drop_zero_bids,
     fuel_calendar,
+    fuel_day_supply,
     fuel_month_ranges,
     hourly_means,
     lag_profiles,
+    offered_plant_bids,
     rebuild_date,
     season_labels,
     trim_warmup,
@@ -304,3 +306,22 @@ def test_profiles_do_not_depend_on_partitioning(spark, sample_dir):
     for k in a:
         assert a[k][0] == pytest.approx(b[k][0]) if a[k][0] is not None else b[k][0] is None
         assert a[k][1] == [pytest.approx(v) if v is not None else None for v in b[k][1]]
+
+
+def test_fuel_day_supply_counts_deliveries_once(spark):
+    bids = bid_rows(spark, [
+        {"bid_id": 1, "PP": "P1", "Price": 10.0, "Energy": 100.0},
+        {"bid_id": 1, "PP": "P1", "Price": 10.0, "Energy": 100.0},   # repeated delivery
+        {"bid_id": 2, "PP": "P1", "Price": 30.0, "Energy": 300.0},
+        {"bid_id": 3, "PP": "P2", "Price": 20.0, "Energy": None},
+        {"bid_id": 4, "PP": "P3", "Company": None, "Price": 40.0, "Energy": float("nan")},
+        {"bid_id": 5, "PP": "P4", "Price": 0.0, "Energy": 900.0},    # not offered
+        {"bid_id": 6, "PP": "P5", "Fuel": "Natural Gas", "Price": 5.0, "Energy": 0.0},
+    ])
+    out = {r.fuel: r for r in fuel_day_supply(offered_plant_bids(bids)).collect()}
+    coal = out["Coal"]
+    assert (coal.n_plants, coal.n_bids, coal.energy) == (2, 4, 400.0)
+    assert coal.mean_price == pytest.approx(25.0)
+    assert coal.weighted_price == pytest.approx((10 * 100 + 30 * 300) / 400)
+    gas = out["Natural Gas"]
+    assert (gas.n_plants, gas.n_bids, gas.energy, gas.weighted_price) == (1, 1, 0.0, None)
