@@ -517,12 +517,11 @@ def bid_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined bid records with the reason they were set aside."""
+    """Quarantined bid records with the reason they were set aside, written to
+    the quarantine table beside the clean bids (the clean side is left as is)."""
     base = run_dir(spark, data_dir)
-    _, rejected = ingest.ingest_bids(
-        _bids(spark, data_dir), f"{base}/bids_clean", f"{base}/bids_quarantine"
-    )
-    return rejected
+    _, rejected = ingest.validate_bids(_bids(spark, data_dir))
+    return write_table(rejected, f"{base}/bids_quarantine")
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ distinct ``bid_id`` ends up in exactly one of the two tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,21 +47,27 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
 
 
 def validate_bids(bids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) distinct bids, lazily."""
-    classified = classify_bids(dedupe_deliveries(bids))
-    return accepted_rows(classified), rejected_rows(classified)
+    """(accepted, rejected) distinct bids, lazily.
+
+    A record's verdict depends on the record alone and repeated deliveries
+    are identical copies, so each side is filtered first and de-duplicated
+    after: the accepted side carries the one large de-duplication shuffle,
+    the rejected side shuffles only the rare rejected rows (four columns).
+    """
+    classified = classify_bids(bids)
+    return (
+        dedupe_deliveries(accepted_rows(classified)),
+        dedupe_deliveries(rejected_rows(classified)),
+    )
 
 
 def ingest_bids(bids: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean bid table and its quarantine, replacing earlier runs.
 
-    The de-duplicated, classified rows are persisted once so the two writes
-    share one scan and one shuffle. Returns both tables as written.
+    Nothing is held in memory between the two writes: the quarantine re-reads
+    only the three columns it needs from the feed, which costs less than
+    keeping a second copy of the whole de-duplicated feed. Returns both
+    tables as written.
     """
-    classified = classify_bids(dedupe_deliveries(bids)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = write_table(accepted_rows(classified), clean_path)
-        rejected = write_table(rejected_rows(classified), quarantine_path)
-    finally:
-        classified.unpersist()
-    return clean, rejected
+    accepted, rejected = validate_bids(bids)
+    return write_table(accepted, clean_path), write_table(rejected, quarantine_path)
