@@ -383,7 +383,7 @@ def fuel_union(spark: SparkSession, data_dir: str) -> DataFrame:
     bids, hol = _bids(spark, data_dir), _holidays(spark, data_dir)
     coal = feat.build_features(bids, hol, fuels=("Coal",))
     gas = feat.build_features(bids, hol, fuels=("Natural Gas",))
-    return coal.unionByName(gas).select(*PLANT, "date", "Mc", "coal", "gas")
+    return feat.union_fuels(coal, gas).select(*PLANT, "date", "Mc", "coal", "gas")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

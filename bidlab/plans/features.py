@@ -69,6 +69,17 @@ def fuel_indicators(df: DataFrame) -> DataFrame:
     )
 
 
+def union_fuels(*frames: DataFrame) -> DataFrame:
+    """Append feature tables built separately (one per fuel), matching columns
+    by name and keeping every row."""
+    if not frames:
+        raise ValueError("union_fuels needs at least one table")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def imputed_plant_days(lagged: DataFrame) -> DataFrame:
     """Labelled lagged rows with ``pr_mean`` and every missing price filled."""
     return impute_row_mean(row_price_mean(labelled_plant_days(lagged)))
