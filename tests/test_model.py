@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlab.modeling.evaluation import regression_metrics
-from bidlab.modeling.model import feature_importance, fit_model, score
+from bidlab.modeling.model import feature_importance, fit_model, score, temporal_split
 from bidlab.plans import catalog
 
 
@@ -58,3 +58,32 @@ def test_unseen_plant_is_scored(spark):
     assert math.isfinite(out.prediction)
     names = feature_importance(model, df, slots=1, lags=1).collect()
     assert len(names) == len(model.stages[-1].featureImportances)
+
+
+def test_company_models_match_a_single_company_fit(spark, sample_dir):
+    import numpy as np
+
+    from bidlab.modeling.model import complete_predictors
+    from bidlab.plans.model_run import company_models
+
+    feats = catalog._features(spark, sample_dir)
+    report = {r.company: r for r in company_models(feats).collect()}
+    split = temporal_split(feats)
+    usable = split.where(complete_predictors(split))
+    train = usable.where(F.col("split") == "train")
+    test = usable.where(F.col("split") == "test")
+    expected = {r.company for r in train.select("company").distinct().collect()} & {
+        r.company for r in test.select("company").distinct().collect()
+    }
+    assert set(report) == expected
+    company = max(expected, key=lambda c: report[c].n_test)
+    model = fit_model(train.where(F.col("company") == company))
+    rows = score(model, test.where(F.col("company") == company)).collect()
+    y = np.array([r.Mc for r in rows])
+    p = np.array([r.prediction for r in rows])
+    got = report[company]
+    assert got.n_test == len(rows)
+    assert got.RMSE == pytest.approx(float(np.sqrt(np.mean((p - y) ** 2))), rel=1e-6)
+    assert got.MAE == pytest.approx(float(np.mean(np.abs(p - y))), rel=1e-6)
+    if np.std(y) > 0 and np.std(p) > 0:
+        assert got.Rsquared == pytest.approx(float(np.corrcoef(y, p)[0, 1] ** 2), rel=1e-6)
