@@ -1,12 +1,14 @@
 """Bid-level operators: fuel selection, offered prices, date parsing, hourly means.
 
 The hourly mean is the first aggregation of the pipeline and the only one over
-raw bids, so it is written to shuffle as little as possible: filters and the
-column projection reach the parquet scan, repeated deliveries are removed by a
-shuffle on ``bid_id`` (evenly spread, whatever the plant skew), and the
-per-hour means are pre-aggregated on the map side before the shuffle on the
-plant-hour key. A plant holding a large share of all bids therefore sends only
-one partial row per hour and map task, never its raw bids, to one reducer.
+raw bids, so it is written to shuffle the feed once: filters and the column
+projection reach the parquet scan, and the raw rows cross the network in a
+single exchange keyed by plant-hour and a salt drawn from ``bid_id``. Copies
+of a delivery share their id, so they meet in one task and are removed there;
+a busy plant-hour is spread over :data:`HOURLY_SALT` tasks, so even a plant
+holding a large share of the feed never lands in one. Per-salt sums and
+counts then travel in a second exchange of at most ``HOURLY_SALT`` rows per
+plant-hour.
 """
 
 from __future__ import annotations
@@ -82,14 +84,15 @@ def dedupe_deliveries(bids: DataFrame) -> DataFrame:
     return bids.distinct()
 
 
-def offered_plant_bids(bids: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
-    """Distinct offered coal and gas bids with a real market date.
+def offered_plant_rows(bids: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
+    """Offered coal and gas bid rows with a real market date, repeated
+    deliveries not yet removed.
 
-    Output columns: ``fuel, company, PP, date, Hour, Price, Energy, Clearing, MC``.
-    Cheap filters run before the de-duplication shuffle; copies share every
-    column, so filtering first removes the same rows as filtering after.
+    Output columns: ``bid_id, fuel, company, PP, date, Hour, Price, Energy,
+    Clearing, MC``. Copies share every column, so filtering before the
+    de-duplication removes the same rows as filtering after.
     """
-    kept = (
+    return (
         filter_fuels(bids, fuels)
         .where(is_offered("Price"))
         .select(
@@ -106,26 +109,50 @@ def offered_plant_bids(bids: DataFrame, fuels: Sequence[str] = FUELS) -> DataFra
         )
         .where(F.col("date").isNotNull())
     )
-    return dedupe_deliveries(kept).drop("bid_id")
 
 
-def hourly_means(bids: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
+def offered_plant_bids(bids: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
+    """Distinct offered coal and gas bids with a real market date.
+
+    Output columns: ``fuel, company, PP, date, Hour, Price, Energy, Clearing, MC``.
+    """
+    return dedupe_deliveries(offered_plant_rows(bids, fuels)).drop("bid_id")
+
+
+HOURLY_KEYS = ("fuel", "company", "PP", "date", "Hour")
+"""One plant's market hour."""
+
+HOURLY_MEASURES = ("Price", "Energy", "Clearing", "MC")
+"""Measures of the hourly table, in output order."""
+
+HOURLY_SALT = 32
+"""Tasks a single plant-hour may be spread over in the hourly-mean exchange."""
+
+
+def hourly_means(bids: DataFrame, fuels: Sequence[str] = FUELS, salt: int = HOURLY_SALT) -> DataFrame:
     """Mean offered bid per plant, market day and hour.
 
     One row per ``(fuel, company, PP, date, Hour)``; null company or plant
     values form their own groups. Each measure is the unweighted mean of its
-    own non-null values, null when there are none.
+    own non-null values over the distinct deliveries, null when there are none.
+
+    Plan: one exchange of the raw rows by plant-hour and ``pmod(xxhash64(bid_id),
+    salt)``; the de-duplication and the per-salt sums and counts reuse that
+    partitioning, so they add no exchange; the per-salt partials are then
+    combined per plant-hour.
     """
-    keys = ["fuel", "company", "PP", "date", "Hour"]
-    return (
-        offered_plant_bids(bids, fuels)
-        .groupBy(*keys)
-        .agg(
-            F.avg("Price").alias("Price"),
-            F.avg("Energy").alias("Energy"),
-            F.avg("Clearing").alias("Clearing"),
-            F.avg("MC").alias("MC"),
-        )
+    keys = list(HOURLY_KEYS)
+    spread = (
+        offered_plant_rows(bids, fuels)
+        .withColumn("_salt", F.pmod(F.xxhash64("bid_id"), F.lit(salt)))
+        .repartition(*keys, "_salt")
+    )
+    partial = spread.distinct().groupBy(*keys, "_salt").agg(
+        *[F.sum(m).alias(f"_sum_{m}") for m in HOURLY_MEASURES],
+        *[F.count(m).alias(f"_n_{m}") for m in HOURLY_MEASURES],
+    )
+    return partial.groupBy(*keys).agg(
+        *[F.try_divide(F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")).alias(m) for m in HOURLY_MEASURES]
     )
 
 
