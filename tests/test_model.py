@@ -87,3 +87,70 @@ def test_company_models_match_a_single_company_fit(spark, sample_dir):
     assert got.MAE == pytest.approx(float(np.mean(np.abs(p - y))), rel=1e-6)
     if np.std(y) > 0 and np.std(p) > 0:
         assert got.Rsquared == pytest.approx(float(np.corrcoef(y, p)[0, 1] ** 2), rel=1e-6)
+
+
+def test_sanitized_names_round_trip_the_price_arrays(spark, sample_dir):
+    from bidlab.modeling.model import price_names
+
+    wide = catalog.sanitize_names(spark, sample_dir)
+    assert not any("-" in c for c in wide.columns)
+    names = price_names(sep="_")
+    assert "pr_3_2" in names and set(names) <= set(wide.columns)
+    got = sorted((r.company, r.PP, r.Mc, tuple(r[n] for n in names)) for r in wide.collect())
+    feats = temporal_split(catalog._features(spark, sample_dir))
+    want = sorted((r.company, r.PP, r.Mc, tuple(r.prices + r.lag_prices)) for r in feats.collect())
+    assert got == want
+
+
+def test_assembled_vector_holds_encodings_prices_and_scalars(spark, sample_dir):
+    from bidlab.modeling.model import SCALAR_PREDICTORS, complete_predictors
+
+    out = catalog.feature_assembly(spark, sample_dir).collect()
+    feats = temporal_split(catalog._features(spark, sample_dir))
+    usable = {(r.PP, r.date): r for r in feats.where(complete_predictors(feats)).collect()}
+    assert len(out) == len(usable)
+    n_prices = 24 * 11
+    for r in out:
+        src = usable[(r.PP, r.date)]
+        vec = r.features.toArray().tolist()
+        assert r.label == src.Mc
+        assert vec[-len(SCALAR_PREDICTORS):] == [float(src[c]) for c in SCALAR_PREDICTORS]
+        start = len(vec) - len(SCALAR_PREDICTORS) - n_prices
+        assert vec[start:start + n_prices] == src.prices + src.lag_prices
+        assert sorted(vec[:start]) == [0.0] * (start - 2) + [1.0, 1.0]
+
+
+def test_scoring_report_matches_numpy(spark, sample_dir, run):
+    import numpy as np
+
+    rows = run.scores.collect()
+    report = {r.scope: r for r in catalog.model_scoring_report(spark, sample_dir).collect()}
+
+    def metrics(sel):
+        y = np.array([r.Mc for r in sel])
+        p = np.array([r.prediction for r in sel])
+        r2 = float(np.corrcoef(y, p)[0, 1] ** 2) if np.std(y) > 0 and np.std(p) > 0 else None
+        return len(sel), float(np.sqrt(np.mean((p - y) ** 2))), r2, float(np.mean(np.abs(p - y)))
+
+    groups = {"all": rows}
+    for r in rows:
+        if r.company is not None:
+            groups.setdefault(r.company, []).append(r)
+    for scope, sel in groups.items():
+        n, rmse, r2, mae = metrics(sel)
+        if scope != "all" and r2 is None:
+            assert scope not in report
+            continue
+        got = report[scope]
+        assert got.n_test == n
+        assert got.RMSE == pytest.approx(rmse, rel=1e-9)
+        assert got.MAE == pytest.approx(mae, rel=1e-9)
+        assert got.Rsquared == pytest.approx(r2, rel=1e-9)
+    assert set(report) <= set(groups)
+
+
+def test_trees_follow_the_boosting_settings(spark, sample_dir, run):
+    trees = catalog.gbt_training(spark, sample_dir).orderBy("tree").collect()
+    assert [t.tree for t in trees] == list(range(20))
+    assert [t.weight for t in trees] == [1.0] + [0.1] * 19
+    assert all(1 <= t.num_nodes and t.depth <= 5 for t in trees)
