@@ -38,7 +38,7 @@ from bidlab.sources.readers import (
     read_holiday_rows,
     table_path,
 )
-from bidlab.sources.storage import output_path, shared_dir
+from bidlab.sources.storage import checkpointed, output_path
 from bidlab.sources.writers import export_csv, read_csv_export, register_table, write_table
 
 log = logging.getLogger(__name__)
@@ -86,8 +86,7 @@ def hourly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means of offered coal and gas bids, checkpointed once per session."""
 
     def build():
-        shared_dir(spark)
-        return bidops.hourly_means(_bids(spark, data_dir)).checkpoint(eager=True)
+        return checkpointed(bidops.hourly_means(_bids(spark, data_dir)))
 
     return _memoised(spark, "hourly", data_dir, build)
 

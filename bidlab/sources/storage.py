@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "bidlab"
 
@@ -35,3 +36,18 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """``<shared folder>/bidlab/<parts...>``."""
     return "/".join([shared_dir(spark), APP_FOLDER, *parts])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, its lineage cut.
+
+    The rows are held in memory (spilling to disk) while they are counted and
+    written, so the plan runs once rather than once for the count and once for
+    the write; the in-memory copy is dropped afterwards.
+    """
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
