@@ -23,7 +23,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlab import LAGS, PLANT, SLOTS
+from bidlab import FUELS, LAGS, PLANT, SLOTS
 from bidlab.modeling import evaluation as ev
 from bidlab.modeling import model as mdl
 from bidlab.operators import audit, bids as bidops, calendars as cal, clearing, market, monitoring, profiles, quality
@@ -378,10 +378,19 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuel_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coal and gas feature rows built separately, then appended by name."""
-    bids, hol = _bids(spark, data_dir), _holidays(spark, data_dir)
-    coal = feat.build_features(bids, hol, fuels=("Coal",))
-    gas = feat.build_features(bids, hol, fuels=("Natural Gas",))
+    """Coal and gas feature rows built separately, then appended by name.
+
+    Each fuel's build reads its own rows of the shared hourly table; every
+    step after it is keyed by fuel, so the per-fuel builds see exactly what
+    the joint build sees.
+    """
+    hourly, hol = hourly_table(spark, data_dir), _holidays(spark, data_dir)
+
+    def one(fuel: str) -> DataFrame:
+        rows = hourly.where(F.col("fuel") == fuel)
+        return feat.feature_rows(feat.lagged_history(rows), rows, hol)
+
+    coal, gas = (one(f) for f in FUELS)
     return feat.union_fuels(coal, gas).select(*PLANT, "date", "Mc", "coal", "gas")
 
 
