@@ -31,7 +31,7 @@ from bidlab.operators.calendars import (
     with_calendar,
 )
 from bidlab.operators.clearing import attach_clearing, daily_clearing_stats, distinct_clearing
-from bidlab.operators.market import fuel_day_supply
+from bidlab.operators.market import fuel_day_supply, plant_markup
 from bidlab.operators.profiles import (
     daily_marginal_cost,
     daily_profiles,
@@ -89,6 +89,7 @@ __all__ = [
     "offered_plant_bids",
     "overall_missing_rate",
     "plant_activity",
+    "plant_markup",
     "plant_roster",
     "rebuild_date",
     "row_price_mean",

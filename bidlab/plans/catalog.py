@@ -571,6 +571,11 @@ def fuel_day_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.fuel_day_supply(bidops.offered_plant_bids(_bids(spark, data_dir)))
 
 
+def plant_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant-day's mean offer price against its marginal cost."""
+    return market.plant_markup(hourly_table(spark, data_dir))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly level and spread of the main features per fuel."""
     return monitoring.feature_drift(_features(spark, data_dir))

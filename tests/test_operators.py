@@ -25,6 +25,7 @@ from bidlab.operators import (
     hourly_means,
     lag_profiles,
     offered_plant_bids,
+    plant_markup,
     rebuild_date,
     season_labels,
     trim_warmup,
@@ -325,3 +326,18 @@ def test_fuel_day_supply_counts_deliveries_once(spark):
     assert coal.weighted_price == pytest.approx((10 * 100 + 30 * 300) / 400)
     gas = out["Natural Gas"]
     assert (gas.n_plants, gas.n_bids, gas.energy, gas.weighted_price) == (1, 1, 0.0, None)
+
+
+def test_plant_markup_weighs_hours_equally(spark):
+    hourly = _hourly(spark, [
+        {"date": D(2018, 1, 2), "Hour": 1, "Price": 40.0, "MC": 20.0},
+        {"date": D(2018, 1, 2), "Hour": 2, "Price": 80.0, "MC": 40.0},
+        {"date": D(2018, 1, 3), "Hour": 1, "Price": 50.0, "MC": None},
+        {"PP": None, "date": D(2018, 1, 2), "Hour": 1, "Price": 1.0, "MC": 1.0},
+    ])
+    out = {r.date: r for r in plant_markup(hourly).collect()}
+    assert set(out) == {D(2018, 1, 2), D(2018, 1, 3)}
+    day = out[D(2018, 1, 2)]
+    assert (day.n_hours, day.mean_price, day.Mc, day.markup) == (2, 60.0, 30.0, 30.0)
+    assert day.lerner == pytest.approx(0.5)
+    assert (out[D(2018, 1, 3)].markup, out[D(2018, 1, 3)].lerner) == (None, None)
