@@ -31,7 +31,7 @@ from bidlab.operators.calendars import (
     with_calendar,
 )
 from bidlab.operators.clearing import attach_clearing, daily_clearing_stats, distinct_clearing
-from bidlab.operators.market import fuel_day_supply, plant_markup
+from bidlab.operators.market import accepted_share, fuel_day_supply, plant_markup
 from bidlab.operators.profiles import (
     daily_marginal_cost,
     daily_profiles,
@@ -54,6 +54,7 @@ from bidlab.operators.quality import (
 )
 
 __all__ = [
+    "accepted_share",
     "attach_clearing",
     "calendar_indicators",
     "category_codes",

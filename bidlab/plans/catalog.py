@@ -571,6 +571,11 @@ def fuel_day_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.fuel_day_supply(bidops.offered_plant_bids(_bids(spark, data_dir)))
 
 
+def accepted_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each plant-day's offered energy priced at or below the clearing price."""
+    return market.accepted_share(bidops.offered_plant_bids(_bids(spark, data_dir)))
+
+
 def plant_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant-day's mean offer price against its marginal cost."""
     return market.plant_markup(hourly_table(spark, data_dir))

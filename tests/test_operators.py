@@ -12,6 +12,7 @@ from bidlab.functions import parse_market_date
 from bidlab.modeling.evaluation import group_metrics, hex_cells, regression_metrics
 from bidlab.modeling.model import important_features, temporal_split
 from bidlab.operators import (
+    accepted_share,
     company_missing_rate,
     daily_clearing_stats,
     daily_profiles,
@@ -341,3 +342,21 @@ def test_plant_markup_weighs_hours_equally(spark):
     assert (day.n_hours, day.mean_price, day.Mc, day.markup) == (2, 60.0, 30.0, 30.0)
     assert day.lerner == pytest.approx(0.5)
     assert (out[D(2018, 1, 3)].markup, out[D(2018, 1, 3)].lerner) == (None, None)
+
+
+def test_accepted_share_compares_price_with_clearing(spark):
+    bids = bid_rows(spark, [
+        {"bid_id": 1, "Price": 40.0, "Clearing": 50.0, "Energy": 30.0},
+        {"bid_id": 1, "Price": 40.0, "Clearing": 50.0, "Energy": 30.0},   # repeated delivery
+        {"bid_id": 2, "Price": 50.0, "Clearing": 50.0, "Energy": 10.0},   # at the clearing price
+        {"bid_id": 3, "Price": 60.0, "Clearing": 50.0, "Energy": 60.0},
+        {"bid_id": 4, "Price": 10.0, "Clearing": None, "Energy": 99.0},   # no clearing price
+        {"bid_id": 5, "Price": -5.0, "Clearing": 50.0, "Energy": None},
+        {"bid_id": 6, "PP": "P2", "Price": 70.0, "Clearing": 50.0, "Energy": 5.0},
+    ])
+    out = {r.PP: r for r in accepted_share(offered_plant_bids(bids)).collect()}
+    p1 = out["P1"]
+    assert (p1.n_bids, p1.n_in_merit, p1.energy, p1.energy_in_merit) == (4, 3, 100.0, 40.0)
+    assert p1.in_merit_share == pytest.approx(0.4)
+    p2 = out["P2"]
+    assert (p2.n_in_merit, p2.energy_in_merit, p2.in_merit_share) == (0, None, 0.0)
