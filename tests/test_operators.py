@@ -360,3 +360,25 @@ def test_accepted_share_compares_price_with_clearing(spark):
     assert p1.in_merit_share == pytest.approx(0.4)
     p2 = out["P2"]
     assert (p2.n_in_merit, p2.energy_in_merit, p2.in_merit_share) == (0, None, 0.0)
+
+
+def test_hourly_means_do_not_depend_on_the_salt(spark):
+    # one hot plant-hour with 300 bid steps (some at price zero, some negative, some
+    # without cost), every third delivered twice, plus a quiet plant
+    rows = []
+    for i in range(300):
+        mc = None if i % 5 == 0 else 20.0 + i % 3
+        row = {"bid_id": i, "Price": float(i % 17) - 3.0, "Energy": float(i), "MC": mc}
+        rows += [row, row] if i % 3 == 0 else [row]
+    rows.append({"bid_id": 1000, "PP": "P2", "Hour": 2, "Price": 7.0, "MC": 3.0})
+    bids = bid_rows(spark, rows).repartition(5)
+    plain = offered_plant_bids(bids).groupBy("fuel", "company", "PP", "date", "Hour").agg(
+        *[F.avg(m).alias(m) for m in ("Price", "Energy", "Clearing", "MC")]
+    )
+    want = {(r.PP, r.Hour): r for r in plain.collect()}
+    for salt in (1, 7, 32):
+        got = {(r.PP, r.Hour): r for r in hourly_means(bids, salt=salt).collect()}
+        assert set(got) == set(want)
+        for k, w in want.items():
+            for m in ("Price", "Energy", "Clearing", "MC"):
+                assert got[k][m] == pytest.approx(w[m], rel=1e-12), (salt, k, m)
