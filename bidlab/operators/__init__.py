@@ -40,6 +40,7 @@ from bidlab.operators.profiles import (
     fuel_calendar,
     fuel_month_ranges,
     lag_profiles,
+    plant_partitioned,
     trim_warmup,
 )
 from bidlab.operators.quality import (
@@ -91,6 +92,7 @@ __all__ = [
     "overall_missing_rate",
     "plant_activity",
     "plant_markup",
+    "plant_partitioned",
     "plant_roster",
     "rebuild_date",
     "row_price_mean",

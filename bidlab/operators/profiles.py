@@ -91,23 +91,52 @@ def densify_days(daily: DataFrame, ranges: DataFrame, slots: int = SLOTS) -> Dat
     ``ranges`` holds the calendar as ``fuel, first_day, last_day`` rows (see
     :func:`fuel_month_ranges`). Observed plant-days keep ``Mc`` and
     ``prices``; the others get a null ``Mc`` and ``slots`` null prices;
-    ``observed`` tells which.
+    ``observed`` tells which. Observed days outside the calendar are left out.
 
     The distinct plants are joined to the month ranges (one row per fuel and
     month, broadcast after a size check) and the days are generated after the
-    join, inside the tasks that hold the plants, so the grid is never
-    shuffled on the fuel key, which has only a handful of values.
+    join, inside the tasks that hold the plants. Observed rows and calendar
+    rows are then appended and, per plant-day, the observed row wins, by a
+    window partitioned by plant and day. Nothing here is keyed by the day
+    alone: when ``daily`` arrives partitioned by plant (as
+    :func:`plant_partitioned` leaves it), the grid and the later per-plant
+    windows reuse that partitioning and add no shuffle.
     """
     plants = daily.select(*PLANT).distinct()
-    grid = plants.join(broadcast_if_small(ranges), "fuel").select(*PLANT, _range_days().alias("date"))
-    seen = daily.withColumn("observed", F.lit(True))
-    return grid.join(seen, [*PLANT, "date"], "left").select(
+    grid = plants.join(broadcast_if_small(ranges), "fuel").select(
         *PLANT,
-        "date",
-        F.coalesce("observed", F.lit(False)).alias("observed"),
-        "Mc",
-        coalesce_array("prices", slots).alias("prices"),
+        _range_days().alias("date"),
+        F.lit(False).alias("observed"),
+        F.lit(None).cast("double").alias("Mc"),
+        F.lit(None).cast("array<double>").alias("prices"),
     )
+    seen = daily.select(*PLANT, "date", F.lit(True).alias("observed"), "Mc", "prices")
+    day = Window.partitionBy(*PLANT, "date")
+    pick = F.row_number().over(day.orderBy(F.desc("observed")))
+    on_calendar = F.max((~F.col("observed")).cast("int")).over(day)
+    return (
+        seen.unionByName(grid)
+        .withColumns({"_pick": pick, "_on_calendar": on_calendar})
+        .where((F.col("_pick") == 1) & (F.col("_on_calendar") == 1))
+        .select(
+            *PLANT,
+            "date",
+            "observed",
+            "Mc",
+            coalesce_array("prices", slots).alias("prices"),
+        )
+    )
+
+
+def plant_partitioned(hourly: DataFrame) -> DataFrame:
+    """Hourly rows hash-partitioned by plant.
+
+    Every later step of the daily chain is keyed by plant (daily profiles by
+    plant and day, the dense grid, the lag window), so one exchange here
+    serves all of them. A plant contributes at most one row per market hour,
+    so a plant with many bid steps weighs no more than any other.
+    """
+    return hourly.repartition(*PLANT)
 
 
 def day_index(dense: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from bidlab.operators.profiles import (
     densify_days,
     fuel_month_ranges,
     lag_profiles,
+    plant_partitioned,
     trim_warmup,
 )
 from bidlab.operators.quality import (
@@ -48,7 +49,8 @@ FEATURE_COLUMNS = (
 
 def dense_plant_days(hourly: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Every coal or gas plant on every day of its fuel's calendar."""
-    return densify_days(daily_profiles(hourly, slots), fuel_month_ranges(hourly), slots)
+    daily = daily_profiles(plant_partitioned(hourly), slots)
+    return densify_days(daily, fuel_month_ranges(hourly), slots)
 
 
 def lagged_history(hourly: DataFrame, lags: int = LAGS, slots: int = SLOTS) -> DataFrame:

@@ -382,3 +382,17 @@ def test_hourly_means_do_not_depend_on_the_salt(spark):
         for k, w in want.items():
             for m in ("Price", "Energy", "Clearing", "MC"):
                 assert got[k][m] == pytest.approx(w[m], rel=1e-12), (salt, k, m)
+
+
+def test_dense_grid_keeps_calendar_days_only_and_one_row_each(spark):
+    hourly = _hourly(spark, [
+        {"date": D(2018, 1, 2), "Hour": 1, "Price": 1.0, "MC": 1.0},
+        {"date": D(2018, 1, 2), "Hour": 2, "Price": 2.0, "MC": 1.0},
+        {"date": D(2018, 1, 9), "Hour": 1, "Price": 3.0, "MC": 1.0},
+    ])
+    ranges = spark.createDataFrame(
+        [("Coal", D(2018, 1, 1), D(2018, 1, 3))], "fuel string, first_day date, last_day date"
+    )
+    dense = densify_days(daily_profiles(hourly, slots=2), ranges, slots=2)
+    got = sorted((r.date.day, r.observed, r.prices) for r in dense.collect())
+    assert got == [(1, False, [None, None]), (2, True, [1.0, 2.0]), (3, False, [None, None])]
