@@ -396,3 +396,27 @@ def test_dense_grid_keeps_calendar_days_only_and_one_row_each(spark):
     dense = densify_days(daily_profiles(hourly, slots=2), ranges, slots=2)
     got = sorted((r.date.day, r.observed, r.prices) for r in dense.collect())
     assert got == [(1, False, [None, None]), (2, True, [1.0, 2.0]), (3, False, [None, None])]
+
+
+def test_lagged_history_does_not_depend_on_shuffle_partitions(spark, sample_dir):
+    from bidlab.sources import load_bids
+
+    hourly = hourly_means(load_bids(spark, f"{sample_dir}/bids.parquet"))
+    rows = {}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows[n] = {
+                (r.fuel, r.company, r.PP, r.date): (r.day_index, r.Mc, r.prices, r.lag_prices)
+                for r in lagged_history(hourly).collect()
+            }
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert rows["3"].keys() == rows["11"].keys()
+    for k, (idx, mc, prices, lags) in rows["3"].items():
+        other = rows["11"][k]
+        assert idx == other[0]
+        assert (mc is None and other[1] is None) or mc == pytest.approx(other[1])
+        for a, b in zip(prices + lags, other[2] + other[3]):
+            assert (a is None and b is None) or a == pytest.approx(b)
