@@ -31,7 +31,7 @@ from bidlab.operators.calendars import (
     with_calendar,
 )
 from bidlab.operators.clearing import attach_clearing, daily_clearing_stats, distinct_clearing
-from bidlab.operators.market import accepted_share, fuel_day_supply, plant_markup
+from bidlab.operators.market import accepted_share, fuel_day_supply, plant_markup, plant_merit_order
 from bidlab.operators.profiles import (
     daily_marginal_cost,
     daily_profiles,
@@ -92,6 +92,7 @@ __all__ = [
     "overall_missing_rate",
     "plant_activity",
     "plant_markup",
+    "plant_merit_order",
     "plant_partitioned",
     "plant_roster",
     "rebuild_date",

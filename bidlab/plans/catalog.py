@@ -576,6 +576,11 @@ def accepted_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.accepted_share(bidops.offered_plant_bids(_bids(spark, data_dir)))
 
 
+def plant_merit_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's price rank and cumulative offered energy within its fuel's market hour."""
+    return market.plant_merit_order(bidops.offered_plant_bids(_bids(spark, data_dir)))
+
+
 def plant_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant-day's mean offer price against its marginal cost."""
     return market.plant_markup(hourly_table(spark, data_dir))

@@ -27,6 +27,7 @@ from bidlab.operators import (
     lag_profiles,
     offered_plant_bids,
     plant_markup,
+    plant_merit_order,
     rebuild_date,
     season_labels,
     trim_warmup,
@@ -420,3 +421,17 @@ def test_lagged_history_does_not_depend_on_shuffle_partitions(spark, sample_dir)
         assert (mc is None and other[1] is None) or mc == pytest.approx(other[1])
         for a, b in zip(prices + lags, other[2] + other[3]):
             assert (a is None and b is None) or a == pytest.approx(b)
+
+
+def test_merit_order_ranks_plants_and_cumulates_energy_with_ties(spark):
+    bids = bid_rows(spark, [
+        {"bid_id": 1, "PP": "A", "Price": 30.0, "Energy": 10.0},
+        {"bid_id": 2, "PP": "A", "Price": 50.0, "Energy": 30.0},   # A: mean price 40, energy 40
+        {"bid_id": 3, "PP": "B", "Price": 40.0, "Energy": 5.0},    # B ties with A
+        {"bid_id": 3, "PP": "B", "Price": 40.0, "Energy": 5.0},    # repeated delivery
+        {"bid_id": 4, "PP": "C", "Price": -10.0, "Energy": None},  # cheapest, quantity unknown
+        {"bid_id": 5, "PP": "D", "Price": 90.0, "Energy": 1.0},
+        {"bid_id": 6, "PP": "E", "Company": None, "Price": 1.0, "Energy": 99.0},
+    ])
+    out = {r.PP: (r.merit_rank, r.energy, r.energy_up_to) for r in plant_merit_order(offered_plant_bids(bids)).collect()}
+    assert out == {"C": (1, None, None), "A": (2, 40.0, 45.0), "B": (2, 5.0, 45.0), "D": (4, 1.0, 46.0)}
