@@ -489,6 +489,14 @@ def model_scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring_report(model_result(spark, data_dir).scores)
 
 
+def fuel_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy of the joint model per fuel: test rows, RMSE, Rsquared, MAE."""
+    scores = model_result(spark, data_dir).scores
+    return ev.group_metrics(scores, "fuel", count_as="n_test", keep_undefined=True).select(
+        "fuel", "n_test", "RMSE", "Rsquared", "MAE"
+    )
+
+
 def company_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of one separately fitted model per company."""
     return fit_company_models(_features(spark, data_dir))

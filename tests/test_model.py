@@ -154,3 +154,22 @@ def test_trees_follow_the_boosting_settings(spark, sample_dir, run):
     assert [t.tree for t in trees] == list(range(20))
     assert [t.weight for t in trees] == [1.0] + [0.1] * 19
     assert all(1 <= t.num_nodes and t.depth <= 5 for t in trees)
+
+
+def test_fuel_evaluation_matches_numpy(spark, sample_dir, run):
+    import numpy as np
+
+    rows = run.scores.collect()
+    report = {r.fuel: r for r in catalog.fuel_evaluation(spark, sample_dir).collect()}
+    assert set(report) == {r.fuel for r in rows}
+    for fuel, got in report.items():
+        sel = [r for r in rows if r.fuel == fuel]
+        y = np.array([r.Mc for r in sel])
+        p = np.array([r.prediction for r in sel])
+        assert got.n_test == len(sel)
+        assert got.RMSE == pytest.approx(float(np.sqrt(np.mean((p - y) ** 2))), rel=1e-9)
+        assert got.MAE == pytest.approx(float(np.mean(np.abs(p - y))), rel=1e-9)
+        if np.std(y) > 0 and np.std(p) > 0:
+            assert got.Rsquared == pytest.approx(float(np.corrcoef(y, p)[0, 1] ** 2), rel=1e-9)
+        else:
+            assert got.Rsquared is None
