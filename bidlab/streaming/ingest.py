@@ -11,8 +11,8 @@ state keeps an id only as long as copies can still arrive, and the watermark
 delay only has to cover how far the files arrive out of ``received_at``
 order. Nothing is dropped for lateness relative to the market day.
 
-Each micro-batch is written into its own ``batch_id=<n>`` partition with
-overwrite, so a batch replayed after a failure replaces its own output and
+Each micro-batch is held in memory while it is written (it feeds two
+tables) and written into its own ``batch_id=<n>`` partition with overwrite, so a batch replayed after a failure replaces its own output and
 never doubles a row; the checkpoint makes a restart resume after the last
 committed batch.
 """
@@ -45,18 +45,23 @@ def distinct_deliveries(stream: DataFrame, slack: str = DEFAULT_ARRIVAL_SLACK) -
 
 def _write_batch(clean_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_bids(batch).withColumn("batch_id", F.lit(batch_id))
-        for rows, path in (
-            (accepted_rows(classified), clean_path),
-            (rejected_rows(classified), quarantine_path),
-        ):
-            (
-                rows.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
+        # one micro-batch feeds two writes: hold it so the de-duplication runs once
+        batch.persist()
+        try:
+            classified = classify_bids(batch)
+            for rows, path in (
+                (accepted_rows(classified), clean_path),
+                (rejected_rows(classified), quarantine_path),
+            ):
+                (
+                    rows.withColumn("batch_id", F.lit(batch_id))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch_id")
+                    .parquet(path)
+                )
+        finally:
+            batch.unpersist()
 
     return write
 

@@ -45,35 +45,43 @@ def _hourly(bids: DataFrame) -> DataFrame:
 
 def fold_batch(batch: DataFrame, batch_id: int, store_path: str, profile_path: str,
                staging_root: str, fuels: Sequence[str] = FUELS) -> None:
-    """Store one batch of raw bids and refresh the plant-days it touches."""
-    spark = batch.sparkSession
-    new = (
-        offered_stream(batch, fuels)
-        .where(F.col("company").isNotNull() & F.col("PP").isNotNull())
-        .select(*BID_COLUMNS)
-        .distinct()
-    )
-    days = touched_values(new, "date")
-    if not days:
-        return
-    if table_exists(spark, store_path):
-        stored = (
-            spark.read.parquet(store_path)
-            .where(F.col("date").isin(days) & (F.col("batch_id") != batch_id))
+    """Store one batch of raw bids and refresh the plant-days it touches.
+
+    The micro-batch is read several times (its days, the store write, the
+    rebuild), so it is held in memory for the duration of the call.
+    """
+    batch.persist()
+    try:
+        spark = batch.sparkSession
+        new = (
+            offered_stream(batch, fuels)
+            .where(F.col("company").isNotNull() & F.col("PP").isNotNull())
+            .select(*BID_COLUMNS)
+            .distinct()
         )
-        new = new.join(stored.select("bid_id"), "bid_id", "left_anti")
-    (
-        new.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "date")
-        .parquet(store_path)
-    )
-    touched = new.select(*PLANT, "date").distinct()
-    all_bids = spark.read.parquet(store_path).where(F.col("date").isin(days))
-    relevant = all_bids.join(touched, [*PLANT, "date"], "left_semi").select(*BID_COLUMNS).distinct()
-    rebuilt = daily_profiles(_hourly(relevant.drop("bid_id")))
-    merge_by_key(rebuilt, profile_path, [*PLANT, "date"], "date", f"{staging_root}/batch_{batch_id}")
+        days = touched_values(new, "date")
+        if not days:
+            return
+        if table_exists(spark, store_path):
+            stored = (
+                spark.read.parquet(store_path)
+                .where(F.col("date").isin(days) & (F.col("batch_id") != batch_id))
+            )
+            new = new.join(stored.select("bid_id"), "bid_id", "left_anti")
+        (
+            new.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "date")
+            .parquet(store_path)
+        )
+        touched = new.select(*PLANT, "date").distinct()
+        all_bids = spark.read.parquet(store_path).where(F.col("date").isin(days))
+        relevant = all_bids.join(touched, [*PLANT, "date"], "left_semi").select(*BID_COLUMNS).distinct()
+        rebuilt = daily_profiles(_hourly(relevant.drop("bid_id")))
+        merge_by_key(rebuilt, profile_path, [*PLANT, "date"], "date", f"{staging_root}/batch_{batch_id}")
+    finally:
+        batch.unpersist()
 
 
 def start_profile_upsert(
