@@ -66,8 +66,13 @@ def running_hourly_means(stream: DataFrame, lateness: str = DEFAULT_LATENESS,
 
 def _upsert(table_path: str, staging_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.drop("market_ts")
-        merge_by_key(updates, table_path, HOUR_KEYS, "date", f"{staging_root}/batch_{batch_id}")
+        # the merge reads the updated hours twice (their days, then the rows)
+        batch.persist()
+        try:
+            updates = batch.drop("market_ts")
+            merge_by_key(updates, table_path, HOUR_KEYS, "date", f"{staging_root}/batch_{batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
