@@ -61,3 +61,25 @@ def test_numbering_over_slices_equals_a_window(spark):
     want = df.withColumn("code", F.row_number().over(Window.partitionBy("g").orderBy("v")).cast("int"))
     assert got.count() == 3000
     assert got.exceptAll(want).count() == 0
+
+
+def test_daily_chain_shuffles_plant_rows_only_by_plant(spark, sample_dir, capsys):
+    from bidlab.operators.bids import hourly_means
+    from bidlab.plans.features import lagged_history
+
+    hourly = hourly_means(load_bids(spark, table_path(sample_dir, "bids")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(lagged_history(hourly), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    exchanges = [
+        line for line in plan.splitlines()
+        if line.startswith("Arguments: hashpartitioning(") and "company#" in line
+    ]
+    by_plant = [e for e in exchanges if "REPARTITION_BY_COL" in e and "date#" not in e]
+    assert by_plant, "no repartition by plant"
+    for e in exchanges:
+        # the salted raw-bid exchange, the hourly means' own exchange, or the repartition by plant
+        assert "Hour#" in e or ("REPARTITION_BY_COL" in e and "date#" not in e), e
