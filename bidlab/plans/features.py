@@ -37,6 +37,7 @@ from bidlab.operators.quality import (
     row_price_mean,
     unlabelled_plant_days,
 )
+from bidlab.sources.storage import checkpointed
 from bidlab.sources.writers import write_table
 
 FEATURE_COLUMNS = (
@@ -105,9 +106,20 @@ def build_features(
     fuels: Sequence[str] = FUELS,
     lags: int = LAGS,
     slots: int = SLOTS,
+    share_hourly: bool = True,
 ) -> DataFrame:
-    """The feature table as one lazy plan (nothing written)."""
+    """The feature table as a plan (the feature rows are not written).
+
+    The hourly table feeds three branches (profiles, the calendar, the
+    clearing statistics), each of which Spark would otherwise compute from
+    the raw feed on its own; with ``share_hourly`` it is checkpointed once
+    into the session's checkpoint folder, so the feed is scanned and shuffled
+    once. ``share_hourly=False`` keeps the whole chain lazy, for inspecting
+    its plan.
+    """
     hourly = hourly_means(bids, fuels)
+    if share_hourly:
+        hourly = checkpointed(hourly)
     return feature_rows(lagged_history(hourly, lags, slots), hourly, holidays)
 
 

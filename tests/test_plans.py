@@ -37,7 +37,7 @@ def test_broadcast_only_within_the_limit(spark, capsys):
 def test_feature_plan_stays_in_the_jvm_and_partitioned(spark, sample_dir, capsys):
     bids = load_bids(spark, table_path(sample_dir, "bids"))
     holidays = read_holiday_rows(spark, table_path(sample_dir, "holidays"))
-    plan = _plan(build_features(bids, holidays), capsys)
+    plan = _plan(build_features(bids, holidays, share_hourly=False), capsys)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition"):
         assert bad not in plan, bad
     # the raw feed is read with its filters pushed to the scan and only the needed columns
@@ -83,3 +83,15 @@ def test_daily_chain_shuffles_plant_rows_only_by_plant(spark, sample_dir, capsys
     for e in exchanges:
         # the salted raw-bid exchange, the hourly means' own exchange, or the repartition by plant
         assert "Hour#" in e or ("REPARTITION_BY_COL" in e and "date#" not in e), e
+
+
+def test_feature_plan_equals_the_written_feature_table(spark, sample_dir):
+    from bidlab.plans import catalog
+
+    bids = load_bids(spark, table_path(sample_dir, "bids"))
+    holidays = read_holiday_rows(spark, table_path(sample_dir, "holidays"))
+    built = build_features(bids, holidays)
+    written = catalog.feature_table_build(spark, sample_dir)
+    assert built.columns == written.columns
+    assert built.exceptAll(written).count() == 0
+    assert written.exceptAll(built).count() == 0
