@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bidlab.llm.byte_pairs import Tokenizer, round_trip_digests
 from bidlab.llm.decontamination import benchmark_passages
 from bidlab.llm.exact_duplicates import exact_duplicate_groups
+from bidlab.llm.language_model import score_documents
 from bidlab.llm.licenses import license_statements
 from bidlab.llm.near_duplicates import near_duplicate_groups
 from bidlab.llm.quality import quality
@@ -59,6 +60,11 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of the others."""
+    return score_documents(read(spark, data_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in each document."""
     return toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))

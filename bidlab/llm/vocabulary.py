@@ -122,24 +122,28 @@ def number_words(docs: DataFrame, split: Callable[[str], list], tally: Callable
     return written(docs.mapInArrow(_numbered(split, buckets, tally), SCHEMA), "words")
 
 
+def distinct_words(table: pa.Table) -> tuple[list[bytes], list]:
+    """The distinct words of a bucket; and for each block the numbers of its words in that list, with their tallies."""
+    number: defaultdict = defaultdict()
+    number.default_factory = number.__len__
+    lists = []
+    for words, more in zip(table["words"].to_pylist(), table["docs"].to_pylist()):
+        words = unpacked_words(words)
+        own = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        lists.append((own, unpacked(more) if more else []))
+    return list(number), lists
+
+
 def in_buckets(blocks: DataFrame, work: Callable[[list[bytes], list], list]) -> DataFrame:
-    """``work`` on each bucket: it gets the distinct words and gives arrays with a value for each.
+    """``work`` on each bucket's distinct words; its results return to every block that has them.
 
-    Its second argument holds, for each block, the numbers of the block's words
-    in the distinct list and the arrays of ``tally``. A value may be several
-    numbers: ``work`` returns (lengths or None, values). The values return to
-    every block that has the word.
+    ``work`` gets what ``distinct_words`` gives, and returns a function from
+    numbers in the distinct list to arrays of results for those words.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        number: defaultdict = defaultdict()
-        number.default_factory = number.__len__
-        lists = []
-        for words, more in zip(table["words"].to_pylist(), table["docs"].to_pylist()):
-            words = unpacked_words(words)
-            own = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            lists.append((own, unpacked(more) if more else []))
-        results = work(list(number), lists)
+        words, lists = distinct_words(table)
+        results = work(words, lists)
         back = [packed(*results(own)) for own, _ in lists]
         return pa.table({
             "block": table["block"].cast(pa.string()), "bucket": table["bucket"],
