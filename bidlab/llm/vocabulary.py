@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bidlab.llm.stages import written
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 32_000_000
 SCHEMA = "block string, bucket int, docs binary, words binary"
 
 
@@ -34,7 +34,7 @@ def packed(*arrays: np.ndarray) -> bytes:
     for a in arrays:
         planes = np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.dtype.itemsize)
         parts.append(f"{a.dtype.str}{len(a)}".encode().ljust(24) + planes.T.tobytes())
-    return zstandard.compress(b"".join(parts), 3)
+    return zstandard.compress(b"".join(parts), 9)
 
 
 def unpacked(data: bytes) -> list[np.ndarray]:
@@ -51,7 +51,7 @@ def unpacked(data: bytes) -> list[np.ndarray]:
 def packed_words(words: list[bytes]) -> bytes:
     """Words in one compressed piece."""
     sizes = np.fromiter(map(len, words), np.uint32, len(words))
-    return zstandard.compress(len(words).to_bytes(8, "little") + sizes.tobytes() + b"".join(words), 3)
+    return zstandard.compress(len(words).to_bytes(8, "little") + sizes.tobytes() + b"".join(words), 9)
 
 
 def unpacked_words(data: bytes) -> list[bytes]:
