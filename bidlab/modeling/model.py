@@ -51,10 +51,14 @@ def price_names(slots: int = SLOTS, lags: int = LAGS, sep: str = "_") -> list[st
 
 def temporal_split(features: DataFrame, train_to: int = TRAIN_TO, test_from: int = TEST_FROM) -> DataFrame:
     """Add ``split``: ``train`` for months up to ``train_to``, ``test`` from
-    ``test_from``; rows of the months in between are dropped."""
-    m = F.month("date")
+    ``test_from``; rows of the months in between are dropped.
+
+    A ``month`` column is used where there is one: the written feature table is
+    partitioned by it, so only the folders of the wanted months are read.
+    """
+    m = F.col("month") if "month" in features.columns else F.month("date")
     split = F.when(m <= train_to, F.lit("train")).when(m >= test_from, F.lit("test"))
-    return features.withColumn("split", split).where(F.col("split").isNotNull())
+    return features.where((m <= train_to) | (m >= test_from)).withColumn("split", split)
 
 
 def model_table(split_features: DataFrame) -> DataFrame:
@@ -88,8 +92,9 @@ def complete_predictors(df: DataFrame) -> F.Column:
 
 
 def assembly_stages(slots: int = SLOTS, lags: int = LAGS) -> list:
-    """Index and one-hot encode the categories (every level kept, unseen values
-    accepted), then assemble all predictors into ``features_vec``."""
+    """Index and one-hot encode the categories, then assemble all predictors
+    into ``features_vec``. Each known level has a slot; a value unseen in
+    training gets an index past them, which the encoder leaves out: all zeros."""
     idx = [f"{c}_idx" for c in CATEGORICAL]
     vec = [f"{c}_vec" for c in CATEGORICAL]
     return [
@@ -97,7 +102,7 @@ def assembly_stages(slots: int = SLOTS, lags: int = LAGS) -> list:
             inputCols=list(CATEGORICAL), outputCols=idx,
             handleInvalid="keep", stringOrderType="alphabetAsc",
         ),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=False, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
         VectorAssembler(
             inputCols=[*vec, *price_names(slots, lags), *SCALAR_PREDICTORS],
             outputCol="features_vec",
@@ -146,8 +151,7 @@ def feature_names(model: PipelineModel, sample: DataFrame, slots: int = SLOTS, l
     """Name of every slot of the assembled vector, from its ML attributes.
 
     ``sample`` is any frame of feature rows (only its schema is used).
-    One-hot slots are named ``<column>_<level>``; the slot for values unseen
-    in training is named after the column alone.
+    One-hot slots are named ``<column>_<level>``.
     """
     if "prices" in sample.columns:
         sample = widen_prices(sample, slots, lags)

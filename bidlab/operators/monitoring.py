@@ -46,3 +46,16 @@ def feature_drift(features: DataFrame) -> DataFrame:
         F.avg("mean_clr").alias("mean_clr_avg"),
         F.stddev_pop("mean_clr").alias("mean_clr_sd"),
     )
+
+
+def cost_label_coverage(profiles: DataFrame) -> DataFrame:
+    """Per plant and month, how many of its bid days have a cost label and all 24 prices."""
+    complete = F.forall("prices", lambda p: p.isNotNull())
+    counts = profiles.groupBy(*PLANT, F.trunc("date", "month").alias("month_start")).agg(
+        F.count("*").alias("bid_days"), F.count("Mc").alias("labelled_days"),
+        F.count_if(complete).alias("complete_days"),
+    )
+    return counts.withColumns({
+        "label_share": F.col("labelled_days") / F.col("bid_days"),
+        "complete_share": F.col("complete_days") / F.col("bid_days"),
+    })

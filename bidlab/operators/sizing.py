@@ -28,11 +28,14 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> int:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
 
+    The rows are held after the count, so the join does not compute them again.
+
     Streaming frames cannot be counted ahead of time and are returned as they
     are.
     """
     if df.isStreaming:
         return df
+    df = df.persist()
     if row_count_at_most(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df

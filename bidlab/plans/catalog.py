@@ -6,18 +6,17 @@ whole chain from the raw feed to model accuracy, plus the feed audits; they
 are thin compositions of the operators, so a data team can run any stage on
 its own.
 
-Stages that several jobs share are computed once per session and input
-folder: the hourly means are checkpointed into the session's checkpoint
-folder (the raw feed is scanned and de-duplicated once, and the lineage is
-cut), and the feature table and the fitted model are written below the shared
-output folder.
+Stages that several jobs share are computed once per session and input: the
+hourly means, the feature table and the fitted model are written below the
+shared output folder, in a folder of the running application, and later jobs
+read the columns and rows they need. New or replaced input files count as new
+input.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from bidlab.modeling import model as mdl
 from bidlab.operators import audit, bids as bidops, calendars as cal, clearing, market, monitoring, profiles, quality
 from bidlab.plans import features as feat
 from bidlab.plans.model_run import company_models as fit_company_models
-from bidlab.plans.model_run import run_model, scoring_report, usable_splits
+from bidlab.plans.model_run import run_model, score_with_saved_model, scoring_report, usable_splits
 from bidlab.sources import ingest
 from bidlab.sources.readers import (
     load_bids,
@@ -38,7 +37,7 @@ from bidlab.sources.readers import (
     read_holiday_rows,
     table_path,
 )
-from bidlab.sources.storage import checkpointed, output_path
+from bidlab.sources.storage import output_path
 from bidlab.sources.writers import export_csv, read_csv_export, register_table, write_table
 
 log = logging.getLogger(__name__)
@@ -59,23 +58,26 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_scores(spark, table_path(data_dir, "scores"))
 
 
-def _stamp(data_dir: str) -> str:
-    """Identity of an input folder: its path and, where visible, file times."""
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+def _stamp(spark: SparkSession, data_dir: str) -> str:
+    """Identity of an input folder: its path and the name, length and time of each file."""
+    parts = [data_dir]
     for name in ("bids", "holidays"):
-        p = table_path(data_dir, name)
-        if os.path.exists(p):
-            parts.append(str(os.path.getmtime(p)))
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def run_dir(spark: SparkSession, data_dir: str) -> str:
-    """Output folder of the jobs over ``data_dir``, below the shared folder."""
-    return output_path(spark, "runs", _stamp(data_dir))
+    """This application's output folder for the jobs over ``data_dir``, below the shared folder."""
+    return output_path(spark, "runs", spark.sparkContext.applicationId, _stamp(spark, data_dir))
 
 
 def _memoised(spark: SparkSession, kind: str, data_dir: str, build):
-    key = (spark.sparkContext.applicationId, kind, _stamp(data_dir))
+    key = (spark.sparkContext.applicationId, kind, _stamp(spark, data_dir))
     with _lock:
         if key not in _memo:
             _memo[key] = build()
@@ -83,10 +85,10 @@ def _memoised(spark: SparkSession, kind: str, data_dir: str, build):
 
 
 def hourly_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly means of offered coal and gas bids, checkpointed once per session."""
+    """Hourly means of offered coal and gas bids, written once per session."""
 
     def build():
-        return checkpointed(bidops.hourly_means(_bids(spark, data_dir)))
+        return write_table(bidops.hourly_means(_bids(spark, data_dir)), f"{run_dir(spark, data_dir)}/hourly")
 
     return _memoised(spark, "hourly", data_dir, build)
 
@@ -110,6 +112,11 @@ def model_result(spark: SparkSession, data_dir: str) -> mdl.ModelRun:
     )
 
 
+def _by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with its partition column, for jobs that read some months only."""
+    return feature_build(spark, data_dir).features
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_build(spark, data_dir).features.drop("month")
 
@@ -146,16 +153,16 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed market date, month and day of every bid."""
     parsed = bidops.with_market_date(_bids(spark, data_dir))
-    return parsed.select("bid_id", "Date", F.col("market_date").alias("date"), "month", "day")
+    return parsed.select("bid_id", F.col("Date").alias("date_text"), "market_date", "month", "day")
 
 
-def fold_to_year(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
+def folded_dates(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Each bid's market date rebuilt in ``year``; impossible dates are null."""
     folded = cal.rebuild_date(_bids(spark, data_dir), year)
-    return folded.select("bid_id", "Date", F.col("folded_date").alias("date"))
+    return folded.select("bid_id", F.col("Date").alias("date_text"), F.col("folded_date").alias("market_date"))
 
 
 def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +346,9 @@ def _bid_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market day of the dense grid flagged as listed holiday or not."""
-    days = feat.dense_plant_days(hourly_table(spark, data_dir)).select("date").distinct()
+    hourly = hourly_table(spark, data_dir)
+    with_plants = hourly.where(F.col("company").isNotNull() & F.col("PP").isNotNull()).select("fuel").distinct()
+    days = profiles.fuel_calendar(hourly).join(with_plants, "fuel", "left_semi").select("date").distinct()
     return cal.mark_holidays(days, _holidays(spark, data_dir))
 
 
@@ -372,9 +381,7 @@ def calendar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature table, written partitioned by month."""
-    build = feature_build(spark, data_dir)
-    log.info("feature table: %d unlabelled plant-days set aside", build.n_unlabelled)
-    return build.features.drop("month")
+    return _features(spark, data_dir)
 
 
 def fuel_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,25 +403,25 @@ def fuel_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows assigned to the training or test months."""
-    return mdl.temporal_split(_features(spark, data_dir)).select(*PLANT, "date", "split")
+    return mdl.temporal_split(_by_month(spark, data_dir)).select(*PLANT, "date", "split")
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and predictors of the split rows, without fuel and date."""
-    return mdl.model_table(mdl.temporal_split(_features(spark, data_dir)))
+    return mdl.model_table(mdl.temporal_split(_by_month(spark, data_dir)))
 
 
 def sanitize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide model table: lagged price columns named ``pr_<slot>-<lag>`` are
     renamed ``pr_<slot>_<lag>`` so that formula and SQL tools accept them."""
-    split = mdl.temporal_split(_features(spark, data_dir)).drop("fuel", "date")
+    split = mdl.temporal_split(_by_month(spark, data_dir)).drop("fuel", "date", "month")
     wide = mdl.widen_prices(split, sep="-")
     return wide.toDF(*[c.replace("-", "_") for c in wide.columns])
 
 
 def train_test_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the training and test tables as ``train`` and ``test``; row counts."""
-    table = mdl.model_table(mdl.temporal_split(_features(spark, data_dir)))
+    table = mdl.model_table(mdl.temporal_split(_by_month(spark, data_dir)))
     base = run_dir(spark, data_dir)
     counts = []
     for name in ("train", "test"):
@@ -450,13 +457,13 @@ def marginal_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test plant-days scored by the fitted model."""
     run = model_result(spark, data_dir)
-    _, test, _ = usable_splits(_features(spark, data_dir))
+    _, test, _ = usable_splits(_by_month(spark, data_dir))
     return mdl.score(run.model, test)
 
 
 def feature_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and assembled predictor vector of every usable model-table row."""
-    split = mdl.temporal_split(_features(spark, data_dir))
+    split = mdl.temporal_split(_by_month(spark, data_dir))
     usable = split.where(mdl.complete_predictors(split))
     out = mdl.assemble(usable)
     return out.select(*PLANT, "date", "split", F.col("Mc").alias("label"),
@@ -499,7 +506,7 @@ def fuel_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of one separately fitted model per company."""
-    return fit_company_models(_features(spark, data_dir))
+    return fit_company_models(_by_month(spark, data_dir))
 
 
 # ------------------------------------------------------- delivered estimates
@@ -597,3 +604,24 @@ def plant_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly level and spread of the main features per fuel."""
     return monitoring.feature_drift(_features(spark, data_dir))
+
+
+def plant_bid_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid steps, their price range and the offered energy per plant and market hour."""
+    return market.plant_bid_steps(bidops.dedupe_deliveries(bidops.offered_plant_rows(_bids(spark, data_dir))))
+
+
+def cost_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each plant's bid days per month with a cost label and with a complete profile."""
+    return monitoring.cost_label_coverage(plant_day_profiles(spark, data_dir))
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost estimates from the saved model for plant-days it was neither trained nor tested on."""
+    model_result(spark, data_dir)
+    build, base = feature_build(spark, data_dir), run_dir(spark, data_dir)
+    unseen = build.lagged.where(
+        F.col("Mc").isNull() | ((F.month("date") > mdl.TRAIN_TO) & (F.month("date") < mdl.TEST_FROM))
+    )
+    rows = feat.predictor_rows(unseen, hourly_table(spark, data_dir), _holidays(spark, data_dir))
+    return score_with_saved_model(rows, f"{base}/model", f"{base}/unseen")

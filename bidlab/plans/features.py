@@ -13,6 +13,7 @@ build materialises it once so the raw feed is scanned and shuffled once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,7 +38,7 @@ from bidlab.operators.quality import (
     row_price_mean,
     unlabelled_plant_days,
 )
-from bidlab.sources.storage import checkpointed
+from bidlab.sources.storage import output_path
 from bidlab.sources.writers import write_table
 
 FEATURE_COLUMNS = (
@@ -95,7 +96,12 @@ def clearing_stats(hourly: DataFrame, skip_nulls: bool = False) -> DataFrame:
 
 def feature_rows(lagged: DataFrame, hourly: DataFrame, holidays: DataFrame) -> DataFrame:
     """The feature rows from the lagged history, hourly rows and holidays."""
-    feats = attach_clearing(imputed_plant_days(lagged), clearing_stats(hourly))
+    return predictor_rows(labelled_plant_days(lagged), hourly, holidays)
+
+
+def predictor_rows(lagged: DataFrame, hourly: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Predictors of all given plant-days, labelled or not, in the feature table's columns."""
+    feats = attach_clearing(impute_row_mean(row_price_mean(lagged)), clearing_stats(hourly))
     feats = fuel_indicators(with_calendar(feats, holidays))
     return feats.select(*FEATURE_COLUMNS)
 
@@ -112,14 +118,14 @@ def build_features(
 
     The hourly table feeds three branches (profiles, the calendar, the
     clearing statistics), each of which Spark would otherwise compute from
-    the raw feed on its own; with ``share_hourly`` it is checkpointed once
-    into the session's checkpoint folder, so the feed is scanned and shuffled
-    once. ``share_hourly=False`` keeps the whole chain lazy, for inspecting
+    the raw feed on its own; with ``share_hourly`` it is written once below the
+    shared folder, so the feed is scanned and shuffled once and each branch
+    reads only its columns. ``share_hourly=False`` keeps the whole chain lazy, for inspecting
     its plan.
     """
     hourly = hourly_means(bids, fuels)
     if share_hourly:
-        hourly = checkpointed(hourly)
+        hourly = write_table(hourly, output_path(bids.sparkSession, "stages", f"hourly-{uuid.uuid4().hex}"))
     return feature_rows(lagged_history(hourly, lags, slots), hourly, holidays)
 
 
@@ -132,7 +138,9 @@ class FeatureBuild:
     unlabelled: DataFrame
     """Lagged plant-days without a label, set aside for review."""
     n_unlabelled: int
-    """How many rows were set aside."""
+    """How many rows were set aside; also written as table ``unlabelled_count``."""
+    lagged: DataFrame
+    """The lagged history that both come from."""
 
 
 def write_features(
@@ -159,4 +167,5 @@ def write_features(
     unlabelled = write_table(unlabelled_plant_days(lagged), f"{out_dir}/unlabelled")
     feats = feature_rows(lagged, hourly, holidays).withColumn("month", F.month("date"))
     table = write_table(feats, f"{out_dir}/features", partition_by=["month"])
-    return FeatureBuild(table, unlabelled, unlabelled.count())
+    count = write_table(unlabelled.agg(F.count("*").alias("n_unlabelled")), f"{out_dir}/unlabelled_count")
+    return FeatureBuild(table, unlabelled, count.first()[0], lagged)

@@ -1,97 +1,39 @@
 """Running plant-hour means over the bid stream.
 
-Offered coal and gas bids with a real market date are de-duplicated by
-``bid_id`` and averaged per plant, market day and hour in a stateful
-streaming aggregation (``update`` mode): every micro-batch emits the hours
-whose means changed, including hours reopened by late records, and those rows
-are upserted by key into a table partitioned by market day.
-
-Event time is the market day. Records arrive up to 46 days after it, so the
-watermark delay defaults to 48 days: no record is dropped for lateness, and
-state (ids for de-duplication, sums and counts for the means) is released once
-a market day can no longer change.
+Offered coal and gas bids with a real market date are averaged per plant,
+market day and hour, each delivery counted once. The bids are kept in a store
+by market day, and the hours a batch touches are computed again from it, so a
+record may arrive at any time and no watermark can drop it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidlab import FUELS
-from bidlab.functions import is_offered, nan_to_null, parse_market_date
-from bidlab.streaming.merge import merge_by_key
-
-DEFAULT_LATENESS = "48 days"
-"""How long after its market day a record may still arrive."""
-
-HOUR_KEYS = ("fuel", "company", "PP", "date", "Hour")
-
-
-def offered_stream(stream: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
-    """Offered coal and gas bids with a market date and NaN turned into null."""
-    return (
-        stream.where(F.col("Fuel").isin(list(fuels)) & is_offered("Price"))
-        .select(
-            "bid_id",
-            F.col("Fuel").alias("fuel"),
-            F.col("Company").alias("company"),
-            "PP",
-            parse_market_date("Date").alias("date"),
-            "Hour",
-            "Price",
-            nan_to_null("Energy").alias("Energy"),
-            nan_to_null("Clearing").alias("Clearing"),
-            nan_to_null("MC").alias("MC"),
-        )
-        .where(F.col("date").isNotNull())
-        .withColumn("market_ts", F.col("date").cast("timestamp"))
-    )
-
-
-def running_hourly_means(stream: DataFrame, lateness: str = DEFAULT_LATENESS,
-                         fuels: Sequence[str] = FUELS) -> DataFrame:
-    """Streaming plant-hour means; the state of a market day ends with the watermark."""
-    rows = offered_stream(stream, fuels).withWatermark("market_ts", lateness)
-    rows = rows.dropDuplicatesWithinWatermark(["bid_id"])
-    return rows.groupBy(*HOUR_KEYS, "market_ts").agg(
-        F.avg("Price").alias("Price"),
-        F.avg("Energy").alias("Energy"),
-        F.avg("Clearing").alias("Clearing"),
-        F.avg("MC").alias("MC"),
-    )
-
-
-def _upsert(table_path: str, staging_root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # the merge reads the updated hours twice (their days, then the rows)
-        batch.persist()
-        try:
-            updates = batch.drop("market_ts")
-            merge_by_key(updates, table_path, HOUR_KEYS, "date", f"{staging_root}/batch_{batch_id}")
-        finally:
-            batch.unpersist()
-
-    return write
+from bidlab.streaming.store import fold_batch, hourly, offered_bids
 
 
 def start_hourly_means(
-    spark: SparkSession,
     stream: DataFrame,
+    store_path: str,
     table_path: str,
     checkpoint_dir: str,
     staging_root: str,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the running means; updated hours are merged into ``table_path``."""
-    writer = (
-        running_hourly_means(stream, lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(_upsert(table_path, staging_root))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    """Start the running means; updated hours replace theirs in ``table_path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fold_batch(offered_bids(batch), store_path, table_path, staging_root, hourly)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_hourly_means(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored means in their published column order."""
+    return spark.read.parquet(table_path).select(
+        "fuel", "company", "PP", "date", "Hour", "Price", "Energy", "Clearing", "MC"
+    )

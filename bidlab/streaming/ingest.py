@@ -1,20 +1,19 @@
 """Streaming ingest of the bid feed.
 
-The feed lands as parquet files in a folder. The stream reads them with the
-declared schema, drops repeated deliveries across micro-batches, validates
-each record as batch ingest does, and appends accepted rows to the clean bid
-table and rejected rows to the quarantine.
-
-Repeated deliveries are identical copies, ``received_at`` included, so
-de-duplication keys on ``bid_id`` within a watermark on ``received_at``: the
-state keeps an id only as long as copies can still arrive, and the watermark
-delay only has to cover how far the files arrive out of ``received_at``
-order. Nothing is dropped for lateness relative to the market day.
-
-Each micro-batch is held in memory while it is written (it feeds two
-tables) and written into its own ``batch_id=<n>`` partition with overwrite, so a batch replayed after a failure replaces its own output and
-never doubles a row; the checkpoint makes a restart resume after the last
-committed batch.
+The feed lands as parquet files in a folder, in any order. The stream reads
+them with the declared schema, validates each record as batch ingest does, and
+appends accepted rows to the clean bid table and rejected rows to the
+quarantine.
+
+Repeated deliveries are identical copies, ``received_at`` included. Both tables
+are partitioned by arrival day, and a batch is compared with what is stored for
+its own arrival days, so a copy is recognised however late its file comes, and
+no record is ever dropped for lateness.
+
+Below its arrival day each micro-batch has its own ``batch_id`` folder: a batch
+replayed after a failure leaves its earlier output out of the comparison and
+replaces it. The checkpoint makes a restart resume after the last committed
+batch.
 """
 
 from __future__ import annotations
@@ -25,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidlab.sources.ingest import accepted_rows, classify_bids, rejected_rows
 from bidlab.sources.schemas import BIDS_SCHEMA
+from bidlab.streaming.merge import in_partitions, replace_partitions, table_exists
 
-DEFAULT_ARRIVAL_SLACK = "1 day"
-"""How far out of ``received_at`` order feed files may arrive."""
+PARTITION = ("arrival_day", "batch_id")
 
 
 def read_bid_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,28 +37,26 @@ def read_bid_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.parquet(source_dir)
 
 
-def distinct_deliveries(stream: DataFrame, slack: str = DEFAULT_ARRIVAL_SLACK) -> DataFrame:
-    """Drop repeated deliveries of a record, within and across micro-batches."""
-    return stream.withWatermark("received_at", slack).dropDuplicatesWithinWatermark(["bid_id"])
+def _append_new(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows whose ``bid_id`` no other batch has stored."""
+    spark = rows.sparkSession
+    rows = rows.withColumns({"arrival_day": F.to_date("received_at"), "batch_id": F.lit(batch_id)})
+    if table_exists(spark, path):
+        stored = in_partitions(spark.read.parquet(path), rows.select("arrival_day").distinct())
+        rows = rows.join(stored.where(F.col("batch_id") != batch_id).select("bid_id"), "bid_id", "left_anti")
+    replace_partitions(rows, path, PARTITION)
 
 
 def _write_batch(clean_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # one micro-batch feeds two writes: hold it so the de-duplication runs once
-        batch.persist()
+        # one micro-batch feeds two writes: hold it so it is read and de-duplicated once
+        batch = batch.dropDuplicates(["bid_id"]).persist()
         try:
             classified = classify_bids(batch)
-            for rows, path in (
-                (accepted_rows(classified), clean_path),
-                (rejected_rows(classified), quarantine_path),
-            ):
-                (
-                    rows.withColumn("batch_id", F.lit(batch_id))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .parquet(path)
-                )
+            _append_new(accepted_rows(classified), clean_path, batch_id)
+            rejected = classified.where(F.col("reason").isNotNull())
+            rejected = rejected.select(*rejected_rows(classified).columns, "received_at")
+            _append_new(rejected, quarantine_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -72,22 +69,20 @@ def start_bid_ingest(
     clean_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    slack: str = DEFAULT_ARRIVAL_SLACK,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once the files
     present at start are consumed (rerun it to pick up later files)."""
-    stream = distinct_deliveries(read_bid_stream(spark, source_dir, max_files_per_trigger), slack)
+    stream = read_bid_stream(spark, source_dir, max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(_write_batch(clean_path, quarantine_path))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_clean_bids(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The clean bid table written by the stream, without its batch column."""
-    return spark.read.parquet(clean_path).drop("batch_id")
+    """The clean bid table written by the stream, without its partition columns."""
+    return spark.read.parquet(clean_path).drop(*PARTITION)

@@ -1,80 +1,80 @@
-"""Keyed upsert into a date-partitioned parquet table.
+"""Keyed upsert into a partitioned parquet table.
 
 Plain parquet has no ``MERGE``; this does the same at partition granularity.
 The rows of the partitions an update touches are read, the updated keys are
 replaced, and only those partitions are rewritten with dynamic partition
-overwrite. The merged rows are first written to a staging folder, so the job
-never reads and overwrites the same files at once, and a replayed update
-writes exactly the same partitions again (the merge is idempotent).
+overwrite. The merged rows are first written to a staging folder of their own,
+which is removed afterwards, so the job never reads and overwrites the same
+files at once. A replayed update writes the same partitions again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds table data: a visible file or partition folder.
 
     Dynamic partition overwrite leaves no ``_SUCCESS`` marker at the table
     root, so the check looks for data entries instead.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     if not fs.exists(hadoop_path):
         return False
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hadoop_path))
 
 
-def touched_values(updates: DataFrame, partition_col: str) -> list:
-    """Distinct partition values of an update (calendar days: a small, bounded set)."""
-    return [r[0] for r in updates.select(partition_col).distinct().collect()]
+def in_partitions(table: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose partition is listed in ``touched``.
 
+    The listed values of each column also become a filter on the scan, so only
+    their folders are read. They are calendar days and hash buckets: few.
+    """
+    rows = [tuple(r) for r in touched.collect()]
+    for i, column in enumerate(touched.columns):
+        table = table.where(F.col(column).isin(sorted({r[i] for r in rows})))
+    listed = table.sparkSession.createDataFrame(rows, touched.schema)
+    return table.join(F.broadcast(listed), touched.columns, "left_semi")
 
-def merge_by_key(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_col: str,
-    staging_path: str,
-) -> None:
-    """Upsert ``updates`` into the table at ``path`` by ``keys``.
 
-    Rows of the touched ``partition_col`` values whose key is not updated are
-    kept; updated keys take the new row; other partitions are not touched.
-    Keys match null-safely, so a null key part (an unknown company) is a key
-    like any other.
-    """
-    spark = updates.sparkSession
-    columns = updates.columns
-    if table_exists(spark, path):
-        values = touched_values(updates, partition_col)
-        if not values:
-            return
-        current = spark.read.parquet(path).where(F.col(partition_col).isin(values)).alias("cur")
-        upd = updates.select(*keys).alias("upd")
-        same = None
-        for k in keys:
-            eq = F.col(f"cur.{k}").eqNullSafe(F.col(f"upd.{k}"))
-            same = eq if same is None else same & eq
-        kept = current.join(upd, same, "left_anti")
-        merged = kept.select(*columns).unionByName(updates)
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+def replace_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Write ``rows`` over the partitions they belong to, one task each; others stay."""
     (
-        staged.repartition(partition_col)
+        rows.repartition(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+def merge_by_key(
+    updates: DataFrame, path: str, key: str, partition_cols: Sequence[str], staging_root: str
+) -> None:
+    """Upsert ``updates`` into the table at ``path`` by ``key``.
+
+    A key must always fall into the same partition. Rows of the touched
+    partitions whose key is not updated are kept; updated keys take the new
+    row; other partitions are not touched.
+    """
+    spark = updates.sparkSession
+    if not table_exists(spark, path):
+        replace_partitions(updates, path, partition_cols)
+        return
+    current = in_partitions(spark.read.parquet(path), updates.select(*partition_cols).distinct())
+    kept = current.join(updates.select(key), key, "left_anti").select(*updates.columns)
+    staging = f"{staging_root}/merge-{uuid.uuid4().hex}"
+    kept.unionByName(updates).write.parquet(staging)
+    replace_partitions(spark.read.parquet(staging), path, partition_cols)
+    fs, staged = _file_system(spark, staging)
+    fs.delete(staged, True)

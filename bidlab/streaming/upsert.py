@@ -1,91 +1,23 @@
 """Fold newly arrived and late bids into the stored plant-day profile table.
 
-Each micro-batch of the bid stream:
-
-1. keeps the offered coal and gas bids with a market date and a known plant,
-   and appends those not yet stored (by ``bid_id``) to a bid store
-   partitioned by market day; the batch is written to its own ``batch_id``
-   folder, so a replayed batch replaces itself;
-2. finds the plant-days the batch touches and recomputes each of them from
-   all of its stored bids (never from the delta alone), reading only the
-   touched market days;
-3. merges the recomputed rows into the profile table by
-   ``(fuel, company, PP, date)``, rewriting only the touched days.
-
-The stream checkpoint makes a restart resume after the last committed batch.
-Because a plant-day is always rebuilt from every bid it has, merging a batch
-twice changes nothing and the batch order does not matter: after the last
-batch the table equals a full rebuild.
+Every plant-day that a batch touches is recomputed from all of its stored bids
+(see ``store``), never from the new ones alone, so after the last batch the
+table equals a full rebuild. The stream checkpoint makes a restart resume after
+the last committed batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidlab import FUELS, PLANT
+from bidlab import PLANT
 from bidlab.operators.profiles import daily_profiles
-from bidlab.streaming.hourly import offered_stream
-from bidlab.streaming.merge import merge_by_key, table_exists, touched_values
-
-BID_COLUMNS = ("bid_id", "fuel", "company", "PP", "date", "Hour", "Price", "Energy", "Clearing", "MC")
-
-
-def _hourly(bids: DataFrame) -> DataFrame:
-    return bids.groupBy("fuel", "company", "PP", "date", "Hour").agg(
-        F.avg("Price").alias("Price"),
-        F.avg("Energy").alias("Energy"),
-        F.avg("Clearing").alias("Clearing"),
-        F.avg("MC").alias("MC"),
-    )
-
-
-def fold_batch(batch: DataFrame, batch_id: int, store_path: str, profile_path: str,
-               staging_root: str, fuels: Sequence[str] = FUELS) -> None:
-    """Store one batch of raw bids and refresh the plant-days it touches.
-
-    The micro-batch is read several times (its days, the store write, the
-    rebuild), so it is held in memory for the duration of the call.
-    """
-    batch.persist()
-    try:
-        spark = batch.sparkSession
-        new = (
-            offered_stream(batch, fuels)
-            .where(F.col("company").isNotNull() & F.col("PP").isNotNull())
-            .select(*BID_COLUMNS)
-            .distinct()
-        )
-        days = touched_values(new, "date")
-        if not days:
-            return
-        if table_exists(spark, store_path):
-            stored = (
-                spark.read.parquet(store_path)
-                .where(F.col("date").isin(days) & (F.col("batch_id") != batch_id))
-            )
-            new = new.join(stored.select("bid_id"), "bid_id", "left_anti")
-        (
-            new.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "date")
-            .parquet(store_path)
-        )
-        touched = new.select(*PLANT, "date").distinct()
-        all_bids = spark.read.parquet(store_path).where(F.col("date").isin(days))
-        relevant = all_bids.join(touched, [*PLANT, "date"], "left_semi").select(*BID_COLUMNS).distinct()
-        rebuilt = daily_profiles(_hourly(relevant.drop("bid_id")))
-        merge_by_key(rebuilt, profile_path, [*PLANT, "date"], "date", f"{staging_root}/batch_{batch_id}")
-    finally:
-        batch.unpersist()
+from bidlab.streaming.store import fold_batch, hourly, offered_bids
 
 
 def start_profile_upsert(
-    spark: SparkSession,
     stream: DataFrame,
     store_path: str,
     profile_path: str,
@@ -96,7 +28,8 @@ def start_profile_upsert(
     """Start folding the bid stream into the profile table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(batch, batch_id, store_path, profile_path, staging_root)
+        known = offered_bids(batch).where(F.col("company").isNotNull() & F.col("PP").isNotNull())
+        fold_batch(known, store_path, profile_path, staging_root, lambda bids: daily_profiles(hourly(bids)))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
