@@ -88,7 +88,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     strong = presence @ np.array([e > 0 for _, e in words.values()], float) if words else np.zeros(len(found))
     cuts = np.quantile(strong[is_toxic], np.arange(1, grades - 1) / (grades - 1))
     above = np.column_stack([is_toxic, *(is_toxic & (strong > c) for c in cuts)]).astype(float)
-    weights, thresholds = fit_ordinal(presence, above)
+    # one telling word must suffice, so its weight is hardly held back
+    weights, thresholds = fit_ordinal(presence, above, penalty=1e-6, steps=600)
     return SeverityModel({w: float(weights[i]) for w, (i, _) in words.items()}, thresholds)
 
 
