@@ -24,6 +24,7 @@ LABELLED_ROWS = 10_000
 FEATURES = 1_000
 GRADES = 3
 LEAST_EVIDENCE = 6.0
+LEAST_LIFT = 3.0
 
 
 def _features(text: bytes | None) -> set[int]:
@@ -73,8 +74,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
         excess = F.sum("toxic") - F.count("*") * rate
         chosen_words = (
             hashed.select("toxic", F.explode("words").alias("word")).groupBy("word")
-            .agg((excess / F.sqrt(F.count("*") * rate * (1 - rate))).alias("evidence"))
-            .where(F.abs("evidence") > LEAST_EVIDENCE).orderBy(F.desc(F.abs("evidence")), "word").limit(FEATURES)
+            .agg((excess / F.sqrt(F.count("*") * rate * (1 - rate))).alias("evidence"), F.avg("toxic").alias("share"))
+            # a word that is merely frequent in long documents tells nothing
+            .where((F.col("evidence") > LEAST_EVIDENCE) & (F.col("share") > min(0.9, LEAST_LIFT * rate)))
+            .orderBy(F.desc("evidence"), "word").limit(FEATURES)
         )
         words = {r.word: (i, r.evidence) for i, r in enumerate(chosen_words.collect())}
         known = F.array(*map(F.lit, words)) if words else F.array().cast("array<long>")
