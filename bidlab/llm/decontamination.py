@@ -192,27 +192,43 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     return found
 
 
-def _cut(automaton, most: float, names: list[str]):
-    text_at = names.index("text")
+def _mark(automaton, text_at: int):
+    """Adds the passages in each text to the spans in the last column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            *others, known = batch.columns
+            all_spans = []
+            for text, before in zip(as_bytes(batch.column(text_at)), known.to_pylist()):
+                spans, _ = automaton.value.find((text or b"").translate(WORDS).split())
+                all_spans.append(_joined([(s["first"], s["last"]) for s in before] + spans) if before else spans)
+            marked = pa.array([[{"first": a, "last": b} for a, b in s] for s in all_spans], known.type)
+            yield pa.record_batch([*others, marked], schema=batch.schema)
+
+    return run
+
+
+def _cut(most: float, text_at: int):
+    """Takes the spans in the last column out of each text, or drops the row if they cover too much."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, known = batch.columns
             texts, keep = as_bytes(batch.column(text_at)), []
-            for i, text in enumerate(texts):
-                plain = (text or b"").translate(WORDS)
-                words = plain.split()
-                spans, _ = automaton.value.find(words)
-                keep.append(sum(b - a for a, b in spans) <= most * len(words))
-                if spans and keep[-1]:
-                    places = [m.span() for m in re.finditer(rb"[^ ]+", plain)]
+            for i, (text, spans) in enumerate(zip(texts, known.to_pylist())):
+                if not spans:
+                    keep.append(True)
+                    continue
+                places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(WORDS))]
+                keep.append(sum(s["last"] - s["first"] for s in spans) <= most * len(places))
+                if keep[-1]:
                     pieces, end = [], 0
-                    for first, last in spans:
-                        pieces.append(text[end : places[first][0]])
-                        end = places[last - 1][1]
+                    for span in spans:
+                        pieces.append(text[end : places[span["first"]][0]])
+                        end = places[span["last"] - 1][1]
                     texts[i] = b"".join([*pieces, text[end:]])
-            columns = list(batch.columns)
             columns[text_at] = pa.array(texts, pa.binary()).cast(batch.schema.field(text_at).type)
-            yield pa.record_batch(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
+            yield pa.record_batch(columns, batch.schema.names[:-1]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -222,15 +238,19 @@ def without_benchmark_passages(
 ) -> DataFrame:
     """``docs`` with passages of test items cut out of their texts.
 
-    A document is dropped if passages cover more than ``most_coverage`` of its
-    words; a document without any stays as it is. ``n_chars``, where there is
+    A document is dropped if the passages of all items together cover more than
+    ``most_coverage`` of its words; a document without any stays as it is. ``n_chars``, where there is
     such a column, follows the text. Null texts stay null.
     """
+    text_at = docs.columns.index("text")
+    # longer than any other column's name, so it is none of them
+    spans = "spans".ljust(max(map(len, docs.columns)) + 1, "_")
+    marked = docs.withColumn(spans, F.array().cast(SPANS))
     for block, automaton in enumerate(_automata(benchmark, window)):
         if block:
-            docs = written(docs, "decontaminated")
-        cut = _cut(docs.sparkSession.sparkContext.broadcast(automaton), most_coverage, docs.columns)
-        docs = docs.mapInArrow(cut, docs.schema)
+            marked = written(marked, "marked")
+        marked = marked.mapInArrow(_mark(docs.sparkSession.sparkContext.broadcast(automaton), text_at), marked.schema)
+    docs = marked.mapInArrow(_cut(most_coverage, text_at), docs.schema)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         docs = docs.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind)))

@@ -57,6 +57,16 @@ def test_passages_are_cut_and_clean_texts_stay(spark, prose):
     assert got == {1: (text, len(text)), 2: ("clean  text\n", 12), 4: (None, None)}
 
 
+def test_cut_is_the_same_however_items_are_split(spark, documents, prose, monkeypatch):
+    one, two, filler = prose(12), prose(12), prose(16)
+    items = [one, two, one[-6:] + two[:6]]
+    texts = [" ".join(one + filler + two), " ".join(filler * 3 + one + two[:6] + filler)]
+    single = lambda benchmark, window: [decontamination.PassageAutomaton([(str(i), " ".join(w).encode().split())], window) for i, w in enumerate(items)]
+    monkeypatch.setattr(decontamination, "_automata", single)
+    got = without_benchmark_passages(documents(texts), spark.createDataFrame([], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.text.split()) for r in got] == [(1, filler * 4)]
+
+
 def test_toxicity_on_unseen_documents(spark, prose):
     abuse = ["nasty", "vile", "foul", "rotten"]  # stand-ins for abusive words
     rows = []
