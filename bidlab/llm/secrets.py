@@ -1,9 +1,10 @@
 """Secrets in documents, also where they are encoded, even several times.
 
-Each text is searched as it stands. Then every stretch that looks encoded
-(percent signs, Unicode escapes, base64, compressed data inside base64) is
-decoded into a layer of its own, which is searched and unwrapped in turn, until
-nothing new comes out. Finds in a layer are mapped back to the text.
+Each text is searched as it stands. Then percent signs and Unicode escapes are
+decoded where they stand, which gives a layer with the text around them, and
+every stretch of base64 (also of compressed data) is decoded into a layer of
+its own. Layers are searched and unwrapped in turn, until nothing new comes
+out. Finds in a layer are mapped back to the text.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]+"),
     "hex": re.compile(r"[0-9a-f]{32,}"),
 }
-PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-ESCAPED = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 OCTETS = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
@@ -113,13 +112,10 @@ def _unpacked(stretch: str) -> tuple[str | None, bool]:
 
 
 def _layers(text: str) -> Iterator[tuple[str | None, Place]]:
-    """What the encoded stretches of a text say; None for one that is too large."""
-    for pattern, codes, decode in ((PERCENT, OCTETS, _octets), (ESCAPED, ESCAPE, _character)):
-        if ("%" if pattern is PERCENT else "\\") not in text:
-            continue
-        for m in pattern.finditer(text):
-            layer, place = _substituted(m[0], codes, decode)
-            yield layer, lambda a, b, at=m.start(), place=place: tuple(at + x for x in place(a, b))
+    """What the encoded parts of a text say; None for one that is too large."""
+    for codes, decode in ((OCTETS, _octets), (ESCAPE, _character)):
+        if codes.search(text):
+            yield _substituted(text, codes, decode)
     for m in ENCODED.finditer(text):
         layer, too_large = _unpacked(m[0])
         if layer or too_large:
@@ -132,9 +128,9 @@ def secrets(text: str | None) -> tuple[set, set, int]:
     base = plain_secrets(text)
     found, skipped = set(base), 0
     work: list[tuple[str, Place]] = [(text, lambda a, b: (a, b))]
+    seen = set()  # a layer can be reached in several orders
     while work:
         outer, back = work.pop()
-        seen = set()
         for layer, place in _layers(outer):
             if layer is None:
                 skipped += 1
@@ -142,12 +138,13 @@ def secrets(text: str | None) -> tuple[set, set, int]:
             if layer == outer:
                 continue
             where = lambda a, b, place=place, back=back: back(*place(a, b))
+            if (layer, where(0, len(layer))) in seen:
+                continue
+            seen.add((layer, where(0, len(layer))))
             for start, kind, end in plain_secrets(layer):
                 a, b = where(start, end)
                 found.add((a, kind, b))
-            if (layer, where(0, len(layer))) not in seen:
-                seen.add((layer, where(0, len(layer))))
-                work.append((layer, where))
+            work.append((layer, where))
     return base, found, skipped
 
 

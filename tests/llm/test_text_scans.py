@@ -14,7 +14,7 @@ from bidlab.llm import decontamination, jobs
 from bidlab.llm.decontamination import benchmark_passages, without_benchmark_passages
 from bidlab.llm.licenses import license_statements
 from bidlab.llm.quality import good_documents, quality
-from bidlab.llm.secrets import secret_spans
+from bidlab.llm.secrets import secret_spans, secrets
 from bidlab.llm.toxicity import toxicity
 
 
@@ -125,6 +125,13 @@ def test_secrets_plain_and_wrapped(documents):
         assert rows[i].base_spans == "" and rows[i].spans.startswith("assign:") and rows[i].n_assign == 0
 
 
+def test_secrets_with_a_space_before_the_encoded_value():
+    escaped = "".join(f"\\u{ord(c):04x}" for c in "hunter22x")  # made up for the test
+    for text in (f'é {{"password": "{escaped}"}}', "é: password: p%61ssw0rdLong ok"):
+        (start, kind, end), = secrets(text)[1] - secrets(text)[0]
+        assert kind == 0 and text[start:end] in (f'password": "{escaped}', "password: p%61ssw0rdLong")
+
+
 def test_jobs_run_on_odd_tables(spark, odd_dir):
     count = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     for job in (jobs.benchmark_hits, jobs.document_toxicity, jobs.document_quality, jobs.document_licenses, jobs.document_secrets, jobs.exact_copies):
