@@ -30,6 +30,12 @@ PATTERNS = {
     "hex": re.compile(r"[0-9a-f]{32,}"),
 }
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Lines of nothing but base64, though text may stand before the first and after the last.
+LINES = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}"
+)
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+LEAST_WIDTH = 16
 ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 OCTETS = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
@@ -111,11 +117,40 @@ def _unpacked(stretch: str) -> tuple[str | None, bool]:
     return (None if CONTROL.search(text) else text), False
 
 
+def _wrapped(text: str) -> Iterator[tuple[int, int, str | None]]:
+    """Base64 that is wrapped over several lines: start, end and what it says; None if that is too large.
+
+    Wrapped lines are equally long. Only the first may be shorter, where other
+    text stands before it, and the last.
+    """
+    for run in LINES.finditer(text):
+        lines = list(LINE.finditer(text, *run.span()))
+        sizes = [len(m[0].rstrip("=")) for m in lines]
+        full = free = 0
+        while full < len(lines):
+            end = full + 1
+            while end < len(lines) and sizes[end] == sizes[full]:
+                end += 1
+            if sizes[full] >= LEAST_WIDTH:
+                firsts = [full - 1, full] if full > free and sizes[full - 1] < sizes[full] else [full]
+                lasts = [end + 1, end] if end < len(lines) and len(lines[end][0]) <= sizes[full] else [end]
+                for first, last in ((a, b) for a in firsts for b in lasts if b - a > 1):
+                    layer, too_large = _unpacked("".join(m[0] for m in lines[first:last]))
+                    if layer or too_large:
+                        yield lines[first].start(), lines[last - 1].end(), None if too_large else layer
+                        end = free = last
+                        break
+            full = end
+
+
 def _layers(text: str) -> Iterator[tuple[str | None, Place]]:
     """What the encoded parts of a text say; None for one that is too large."""
     for codes, decode in ((OCTETS, _octets), (ESCAPE, _character)):
         if codes.search(text):
             yield _substituted(text, codes, decode)
+    for start, end, layer in _wrapped(text):
+        yield layer, lambda a, b, span=(start, end): span
+    # lines are also read one by one, since each may be encoded on its own
     for m in ENCODED.finditer(text):
         layer, too_large = _unpacked(m[0])
         if layer or too_large:

@@ -132,6 +132,16 @@ def test_secrets_with_a_space_before_the_encoded_value():
         assert kind == 0 and text[start:end] in (f'password": "{escaped}', "password: p%61ssw0rdLong")
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("before, after", [("", ""), ("see\n", "\nMore text"), ("data: ", " end"), ("a\n  ", "\n\nb")])
+def test_secrets_in_wrapped_base64(prose, pack, before, after):
+    for size in range(20, 32):
+        plain = " ".join(prose(size))[: 50 + size] + " password=abcdefgh12345678 " + " ".join(prose(40))  # made up for the test
+        lines = base64.encodebytes(pack(plain.encode())).decode().rstrip("\n")
+        text = before + lines.replace("\n", "\r\n" if size % 2 else "\n") + after
+        assert (len(before), 0, len(text) - len(after)) in secrets(text)[1]
+
+
 def test_jobs_run_on_odd_tables(spark, odd_dir):
     count = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     for job in (jobs.benchmark_hits, jobs.document_toxicity, jobs.document_quality, jobs.document_licenses, jobs.document_secrets, jobs.exact_copies):
