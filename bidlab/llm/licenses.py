@@ -43,7 +43,6 @@ WORDINGS = {
 }
 
 CANDIDATE = re.compile(r"licen[sc]e|permission is hereby|redistribution and use|source code form|public domain", re.I)
-START = re.compile(r"(?:^|[\n.!?]\s*)(?=\S)")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Words whose change still leaves the statement the same.
 FREE_WORDS = frozenset(
@@ -51,7 +50,13 @@ FREE_WORDS = frozenset(
     "licensed licenced released distributed available published provided license licence terms version v".split()
 )
 LEAST_SAVING = 0.25
-CONFIRMED = 3
+CONFIRMED = 8
+#: A statement may begin this many characters before its usual place.
+SLACK = 16
+#: Words shortly before a statement that turn it round.
+DENIED = frozenset(("not", "never", "no", "longer", "t"))
+#: In a wording: a name, address or list number of a few words, or nothing.
+ANY, MOST_ANY = "___", 16
 FOUND = "array<struct<license:string,start:int,end:int,saved:double,differences:string>>"
 
 
@@ -65,57 +70,62 @@ class LicenseScanner:
             for text in texts:
                 seen = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 packer = zstandard.ZstdCompressor(level=3, dict_data=seen, write_content_size=False)
-                self.known.append((name, packer, self._words(text), len(text)))
-        self.longest = max((size for *_, size in self.known), default=0)
+                mention = CANDIDATE.search(text)
+                self.known.append((name, packer, self._words(text), len(text), mention.start() if mention else 0))
 
     @staticmethod
     def _words(text: str) -> list[str]:
         return [m[0].lower() for m in WORD.finditer(text)]
 
-    def _blocks(self, text: str) -> Iterator[int]:
-        """Starts of the sentences that mention a license."""
-        last = -1
-        for mention in CANDIDATE.finditer(text):
-            begin = max(last + 1, mention.start() - 2 * self.longest, 0)
-            starts = [m.end() for m in START.finditer(text, begin, mention.start() + 1)]
-            start = starts[-1] if starts else begin
-            if start > last:
-                yield start
-                last = start
-
     def scan(self, text: str | None) -> list[dict]:
         """The statements found, each with its place, saving and wording differences."""
         found: list[dict] = []
-        for start in self._blocks(text or ""):
-            if found and start < found[-1]["end"]:
+        text = text or ""
+        for mention in CANDIDATE.finditer(text):
+            free = found[-1]["end"] if found else 0
+            if mention.start() < free:
                 continue
-            ranked = []
-            for name, packer, words, size in self.known:
+            ranked, alone = [], {}
+            for name, packer, words, size, lead in self.known:
+                # where the statement begins if the first mention in it is this one
+                start = max(mention.start() - lead, free)
                 block = text[start : start + size + 12].lower().encode()
-                alone = len(self.plain.compress(block))
-                ranked.append((1 - len(packer.compress(block)) / alone, name, words, size))
+                if block not in alone:
+                    alone[block] = len(self.plain.compress(block))
+                begin = max(start - SLACK, free)
+                while 0 < begin < mention.start() and text[begin - 1].isalnum():
+                    begin += 1
+                ranked.append((1 - len(packer.compress(block)) / alone[block], name, words, size, begin))
             ranked.sort(key=lambda r: (-r[0], r[1]))
-            checked = [self._compared(text, start, *r) for r in ranked[:CONFIRMED] if r[0] >= LEAST_SAVING]
+            checked = [self._compared(text, *r) for r in ranked[:CONFIRMED] if r[0] >= LEAST_SAVING]
             if confirmed := [c for c in checked if c]:
                 found.append(min(confirmed, key=lambda c: (len(c["differences"].split()), -c["saved"])))
         return found
 
     @staticmethod
-    def _compared(text: str, start: int, saved: float, name: str, words: list[str], size: int) -> dict | None:
-        places = list(WORD.finditer(text, start, min(len(text), start + 2 * size + 20)))[: len(words) + 4]
+    def _compared(text: str, saved: float, name: str, words: list[str], size: int, begin: int) -> dict | None:
+        places = list(WORD.finditer(text, begin, min(len(text), begin + 2 * size + 60)))[: len(words) + 40]
         own = [m[0].lower() for m in places]
-        parts = [p for p in difflib.SequenceMatcher(None, words, own, autojunk=False).get_opcodes()]
-        while parts and parts[-1][0] != "equal":  # what follows the statement is no difference
-            tag, a, b, c, d = parts.pop()
-            if b > a:
-                parts.append(("delete", a, b, c, c))
-                break
-        changes = [(words[a:b], own[c:d]) for tag, a, b, c, d in parts if tag != "equal"]
-        if not parts or any(w not in FREE_WORDS for old, new in changes for w in old + new):
+        parts = difflib.SequenceMatcher(None, words, own, autojunk=False).get_opcodes()
+        same = [i for i, part in enumerate(parts) if part[0] == "equal"]
+        if not same:
+            return None
+        # what stands before and after the statement is no difference
+        before, inner, after = parts[: same[0]], parts[same[0] : same[-1] + 1], parts[same[-1] + 1 :]
+        first, end = inner[0][3], inner[-1][4]
+        changes = [(words[a:b], []) for _, a, b, _, _ in before if b > a]
+        changes += [(words[a:b], own[c:d]) for tag, a, b, c, d in inner if tag != "equal"]
+        changes += [(words[a:b], []) for _, a, b, _, _ in after if b > a]
+        changes = [(old, new) for old, new in changes if old != [ANY] or len(new) > MOST_ANY]
+        if DENIED & set(own[max(first - 3, 0) : first]):
+            return None
+        if any(w not in FREE_WORDS for old, new in changes for w in old + new):
             return None
-        end = places[max(p[4] for p in parts) - 1].end()
         told = "; ".join(f"{' '.join(old) or '-'} > {' '.join(new) or '-'}" for old, new in changes)
-        return {"license": name, "start": start, "end": end, "saved": round(saved, 4), "differences": told}
+        return {
+            "license": name, "start": places[first].start(), "end": places[end - 1].end(),
+            "saved": round(saved, 4), "differences": told,
+        }
 
 
 def license_statements(docs: DataFrame, wordings: dict[str, list[str]] = WORDINGS) -> DataFrame:

@@ -105,6 +105,9 @@ def test_licenses(documents):
         "This software is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
         "Licensed under the Apache License, Version 2.0. Licensed under CC BY 4.0.": ["Apache-2.0", "CC-BY-4.0"],
         "Licensed under the Apache License, Version 9.9.": [],
+        "Foo is licensed under the MIT License.": ["MIT"],
+        "Photos by A. Silva, licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Foo is not licensed under the MIT License.": [],
         "My driving licence expired under the bridge.": [],
         "license " * 3000: [],
         "": [],
