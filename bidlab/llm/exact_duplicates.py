@@ -64,10 +64,14 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     parts = written(parts, "exact-groups")
     same = Window.partitionBy("digest", "text")
+    salted = parts.where("part is not null")
+    # the parts' ids stay where they are; only what the parts have in common is brought together
+    whole = salted.select(
+        "digest", "part", "text", F.min("first_id").over(same).alias("keep_id"), F.sum("size").over(same).alias("whole_size")
+    )
     groups = parts.where("part is null").select("digest", "ids", "first_id", F.col("first_id").alias("keep_id"), "size")
     groups = groups.union(
-        parts.where("part is not null")
-        .select("digest", "ids", "first_id", F.min("first_id").over(same), F.sum("size").over(same))
+        salted.join(whole, ["digest", "part", "text"]).select("digest", "ids", "first_id", "keep_id", "whole_size")
     )
     return groups.select("*", F.posexplode(F.array_sort("ids")).alias("place", "own")).select(
         F.col("own.id").alias("doc_id"), "keep_id", F.col("size").alias("group_size"),

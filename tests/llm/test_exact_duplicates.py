@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidlab.llm import exact_duplicates
 from bidlab.llm.exact_duplicates import exact_duplicate_groups, without_exact_duplicates
@@ -40,6 +42,18 @@ def test_groups_equal_plain_grouping(documents, prose, monkeypatch, part_rows):
     assert sorted((str(r.doc_id) for r in kept.collect())) == sorted(str(r.doc_id) for r in got if r.kept)
 
 
+def test_copies_of_a_common_text_stay_apart(spark, documents, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "LEAST_PART", 20)
+    small = "spark.sql.adaptive.coalescePartitions.enabled"  # else so few rows share one task
+    spark.conf.set(small, "false")
+    try:
+        got = exact_duplicate_groups(documents(["the same text"] * 1000))
+        sizes = Counter(r.task for r in got.withColumn("task", F.spark_partition_id()).collect()).values()
+    finally:
+        spark.conf.unset(small)
+    assert sum(sizes) == 1000 and max(sizes) < 800
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "x", "p", 2), (2, "x", None, None)], "doc_id long, text string, part string, digest int")
     assert [tuple(r) for r in without_exact_duplicates(docs).collect()] == [(1, "x", "p", 2)]
