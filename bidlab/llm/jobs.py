@@ -1,7 +1,8 @@
 """The corpus operators as jobs over a folder of tables.
 
 Each job takes a session and the folder that holds ``documents``, ``pages``,
-``benchmark`` and ``labels`` as Parquet tables, and returns a DataFrame.
+``benchmark``, ``labels``, ``conversations`` and ``embeddings`` as Parquet
+tables, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlab.llm.byte_pairs import Tokenizer, round_trip_digests
+from bidlab.llm.conversations import ordered_turns, prefix_trie, shared_openings
 from bidlab.llm.decontamination import benchmark_passages
 from bidlab.llm.exact_duplicates import exact_duplicate_groups
+from bidlab.llm.language_id import identify_languages
 from bidlab.llm.language_model import score_documents
 from bidlab.llm.licenses import license_statements
 from bidlab.llm.near_duplicates import near_duplicate_groups
@@ -21,6 +24,7 @@ from bidlab.llm.quality import quality
 from bidlab.llm.secrets import secret_spans
 from bidlab.llm.toxicity import toxicity
 from bidlab.llm.url_filter import judge_urls, urls_labelled_by_rules
+from bidlab.llm.whitening import whiten
 from bidlab.sources.readers import table_path
 
 #: Which sites may be crawled: host and start of the path; the longest that fits holds.
@@ -101,3 +105,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_unsearched"
     )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefixes that conversations share, once each group of five opens alike."""
+    return prefix_trie(shared_openings(ordered_turns(read(spark, data_dir, "conversations"))))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in sixteen uncorrelated components."""
+    return whiten(read(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document."""
+    return identify_languages(read(spark, data_dir, "documents"))
