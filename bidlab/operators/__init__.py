@@ -32,6 +32,7 @@ from bidlab.operators.calendars import (
 )
 from bidlab.operators.clearing import attach_clearing, daily_clearing_stats, distinct_clearing
 from bidlab.operators.market import accepted_share, fuel_day_supply, plant_markup, plant_merit_order
+from bidlab.operators.market_hours import competitive_benchmark, pivotal_companies, price_setting_plants
 from bidlab.operators.profiles import (
     daily_marginal_cost,
     daily_profiles,
@@ -53,6 +54,7 @@ from bidlab.operators.quality import (
     row_price_mean,
     unlabelled_plant_days,
 )
+from bidlab.operators.spellings import unified_bids
 
 __all__ = [
     "accepted_share",
@@ -63,6 +65,7 @@ __all__ = [
     "company_missing_rate",
     "complete_day_split",
     "completeness_counts",
+    "competitive_benchmark",
     "daily_clearing_stats",
     "daily_marginal_cost",
     "daily_profiles",
@@ -90,16 +93,19 @@ __all__ = [
     "nan_to_null_measures",
     "offered_plant_bids",
     "overall_missing_rate",
+    "pivotal_companies",
     "plant_activity",
     "plant_markup",
     "plant_merit_order",
     "plant_partitioned",
     "plant_roster",
+    "price_setting_plants",
     "rebuild_date",
     "row_price_mean",
     "season_labels",
     "select_fuel",
     "trim_warmup",
+    "unified_bids",
     "unlabelled_plant_days",
     "with_calendar",
     "with_market_date",

@@ -84,6 +84,13 @@ def dedupe_deliveries(bids: DataFrame) -> DataFrame:
     return bids.distinct()
 
 
+def dated_bids(bids: DataFrame) -> DataFrame:
+    """Distinct bids of all fuels with a real market date, missing measures as null."""
+    named = nan_to_null_measures(bids).withColumn("_date", parse_market_date("Date")).where(F.col("_date").isNotNull())
+    rows = named.select("bid_id", F.col("_date").alias("date"), "Hour", "Company", "PP", "Fuel", *MEASURES)
+    return dedupe_deliveries(rows)
+
+
 def offered_plant_rows(bids: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
     """Offered coal and gas bid rows with a real market date, repeated
     deliveries not yet removed.

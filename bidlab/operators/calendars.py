@@ -50,6 +50,15 @@ def rebuild_date(df: DataFrame, year: int = 2018, text_col: str = "Date") -> Dat
     return df.withColumn("folded_date", fold_to_year(F.month(parsed), F.dayofmonth(parsed), year))
 
 
+def in_model_year(bids: DataFrame, year: int = 2018) -> DataFrame:
+    """Bids of several market years as if all were from ``year``: same month and day.
+
+    Bids without a readable date, and those of a day that ``year`` lacks, are dropped.
+    """
+    folded = rebuild_date(bids, year).where(F.col("folded_date").isNotNull())
+    return folded.withColumn("Date", F.date_format("folded_date", "yyyy/MM/dd")).drop("folded_date")
+
+
 def season_labels(dates: DataFrame) -> DataFrame:
     """Add ``season`` (``wint``, ``spr``, ``sum``, ``aut``)."""
     return dates.withColumn("season", season("date"))

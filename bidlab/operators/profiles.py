@@ -10,6 +10,8 @@ volume, and the hot plant weighs the same as any other here.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,27 +62,32 @@ def daily_marginal_cost(hourly: DataFrame) -> DataFrame:
     return _known_plants(hourly).groupBy(*PLANT, "date").agg(F.avg("MC").alias("Mc"))
 
 
-def fuel_month_ranges(hourly: DataFrame, start: str = "month_start") -> DataFrame:
+def fuel_month_ranges(hourly: DataFrame, start: str | Mapping[str, str] = "month_start") -> DataFrame:
     """Each fuel's market days as ranges: for every month in which the fuel has
     an hourly row, ``first_day`` (the 1st, or with ``start="first_seen"`` the
     first day seen) and ``last_day`` (the last day seen that month).
 
-    One row per fuel and month, so it stays tiny however large the feed.
+    ``start`` may also name the rule fuel by fuel; fuels it leaves out start on
+    the 1st. One row per fuel and month, so it stays tiny however large the feed.
     """
     from bidlab.operators.bids import month_day_bounds
 
-    if start not in ("month_start", "first_seen"):
+    rules = {start} if isinstance(start, str) else set(start.values())
+    if not rules <= {"month_start", "first_seen"}:
         raise ValueError(f"start must be 'month_start' or 'first_seen', not {start!r}")
-    bounds = month_day_bounds(hourly)
-    lo = F.col("month_start") if start == "month_start" else F.col("first_day")
-    return bounds.select("fuel", lo.alias("first_day"), "last_day")
+    if isinstance(start, str):
+        seen = F.lit(start == "first_seen")
+    else:
+        seen = F.col("fuel").isin([fuel for fuel, rule in start.items() if rule == "first_seen"])
+    first = F.when(seen, F.col("first_day")).otherwise(F.col("month_start"))
+    return month_day_bounds(hourly).select("fuel", first.alias("first_day"), "last_day")
 
 
 def _range_days() -> F.Column:
     return F.explode(F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY")))
 
 
-def fuel_calendar(hourly: DataFrame, start: str = "month_start") -> DataFrame:
+def fuel_calendar(hourly: DataFrame, start: str | Mapping[str, str] = "month_start") -> DataFrame:
     """Each fuel's market days, one row per fuel and day (see :func:`fuel_month_ranges`)."""
     return fuel_month_ranges(hourly, start).select("fuel", _range_days().alias("date"))
 

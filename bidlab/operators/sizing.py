@@ -20,22 +20,19 @@ holiday), far below what would strain executor memory (a few tens of bytes a
 row)."""
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> int:
-    """Rows of ``df``, counted no further than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count()
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
 
-    The rows are held after the count, so the join does not compute them again.
+    The rows are fetched no further than one past the limit. A small table goes
+    on as these rows, so the join does not compute them again and nothing stays
+    cached; a larger one is returned as it was.
 
     Streaming frames cannot be counted ahead of time and are returned as they
     are.
     """
     if df.isStreaming:
         return df
-    df = df.persist()
-    if row_count_at_most(df, max_rows) <= max_rows:
-        return F.broadcast(df)
-    return df
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from bidlab import FUELS, LAGS, PLANT, SLOTS
 from bidlab.modeling import evaluation as ev
 from bidlab.modeling import model as mdl
-from bidlab.operators import audit, bids as bidops, calendars as cal, clearing, market, monitoring, profiles, quality
+from bidlab.operators import audit, bids as bidops, calendars as cal, clearing, market, market_hours, monitoring, profiles
+from bidlab.operators import quality, spellings
+from bidlab.plans import backtests
 from bidlab.plans import features as feat
 from bidlab.plans.model_run import company_models as fit_company_models
 from bidlab.plans.model_run import run_model, score_with_saved_model, scoring_report, usable_splits
@@ -42,6 +44,9 @@ from bidlab.sources.writers import export_csv, read_csv_export, register_table,
 
 log = logging.getLogger(__name__)
 
+FEW_FILES = 100
+"""Input files that are listed one by one."""
+
 _lock = threading.RLock()
 _memo: dict = {}
 
@@ -59,11 +64,20 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stamp(spark: SparkSession, data_dir: str) -> str:
-    """Identity of an input folder: its path and the name, length and time of each file."""
+    """Identity of an input folder: its path and the name, length and time of each file.
+
+    A few files are listed here; many by a Spark job, which reads none of their content.
+    """
     parts = [data_dir]
     for name in ("bids", "holidays"):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        table = table_path(data_dir, name)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.getContentSummary(path).getFileCount() > FEW_FILES:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
+            mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+            parts.append(str(files.agg(F.count(F.lit(1)), F.sum(mark)).first()))
+            continue
         files = fs.listFiles(path, True)
         while files.hasNext():
             f = files.next()
@@ -384,6 +398,19 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir)
 
 
+def folded_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of all market years together, folded into one model year.
+
+    Gas months start at the first day with a gas bid, coal months on the 1st.
+    """
+    build = feat.write_features(
+        cal.in_model_year(_bids(spark, data_dir)), _holidays(spark, data_dir), f"{run_dir(spark, data_dir)}/folded",
+        start={"Natural Gas": "first_seen"},
+    )
+    log.info("folded features: %d unlabelled rows set aside", build.n_unlabelled)
+    return build.features.drop("month")
+
+
 def fuel_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coal and gas feature rows built separately, then appended by name.
 
@@ -509,6 +536,21 @@ def company_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_company_models(_by_month(spark, data_dir))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of each month's cost estimates by a model of all earlier months."""
+    return backtests.walk_forward(_features(spark, data_dir))
+
+
+def unseen_plant_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost estimates for each plant by a model that has not seen it."""
+    return backtests.unseen_plants(_features(spark, data_dir), f"{run_dir(spark, data_dir)}/unseen_plants")
+
+
+def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of each tree depth and count, and the test error of the best."""
+    return backtests.tune_model(_features(spark, data_dir), f"{run_dir(spark, data_dir)}/tuned")
+
+
 # ------------------------------------------------------- delivered estimates
 
 
@@ -539,6 +581,22 @@ def bid_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+def _clean_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted bids, written once per session for the jobs that build on them."""
+    return _memoised(
+        spark, "clean", data_dir,
+        lambda: write_table(ingest.validate_bids(_bids(spark, data_dir))[0], f"{run_dir(spark, data_dir)}/clean"),
+    )
+
+
+def unified_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bid table with one spelling per company and fuel, written once per session."""
+    return _memoised(
+        spark, "unified", data_dir,
+        lambda: write_table(spellings.unified_bids(_clean_bids(spark, data_dir)), f"{run_dir(spark, data_dir)}/unified"),
+    )
+
+
 def rejected_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined bid records with the reason they were set aside, written to
     the quarantine table beside the clean bids (the clean side is left as is)."""
@@ -606,6 +664,21 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feature_drift(_features(spark, data_dir))
 
 
+def price_setting_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants whose offer set the clearing price of a market hour."""
+    return market_hours.price_setting_plants(bidops.dated_bids(_bids(spark, data_dir)))
+
+
+def competitive_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's clearing price against that of plants offering at cost."""
+    return market_hours.competitive_benchmark(_clean_bids(spark, data_dir))
+
+
+def pivotal_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies without which an hour's accepted energy could not have been supplied."""
+    return market_hours.pivotal_companies(unified_bids(spark, data_dir))
+
+
 def plant_bid_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid steps, their price range and the offered energy per plant and market hour."""
     return market.plant_bid_steps(bidops.dedupe_deliveries(bidops.offered_plant_rows(_bids(spark, data_dir))))

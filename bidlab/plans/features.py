@@ -14,7 +14,7 @@ build materialises it once so the raw feed is scanned and shuffled once.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,15 +49,20 @@ FEATURE_COLUMNS = (
 """Columns of the feature table, in order."""
 
 
-def dense_plant_days(hourly: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Every coal or gas plant on every day of its fuel's calendar."""
+def dense_plant_days(hourly: DataFrame, slots: int = SLOTS, start: str | Mapping[str, str] = "month_start") -> DataFrame:
+    """Every coal or gas plant on every day of its fuel's calendar.
+
+    ``start`` says how each fuel's months begin (see :func:`fuel_month_ranges`).
+    """
     daily = daily_profiles(plant_partitioned(hourly), slots)
-    return densify_days(daily, fuel_month_ranges(hourly), slots)
+    return densify_days(daily, fuel_month_ranges(hourly, start), slots)
 
 
-def lagged_history(hourly: DataFrame, lags: int = LAGS, slots: int = SLOTS) -> DataFrame:
+def lagged_history(
+    hourly: DataFrame, lags: int = LAGS, slots: int = SLOTS, start: str | Mapping[str, str] = "month_start"
+) -> DataFrame:
     """Dense plant-days after the warm-up, each with ``lags`` days of prices."""
-    dense = dense_plant_days(hourly, slots)
+    dense = dense_plant_days(hourly, slots, start)
     return trim_warmup(lag_profiles(dense, lags, slots), lags).select(
         *PLANT, "date", "day_index", "Mc", "prices", "lag_prices"
     )
@@ -151,6 +156,7 @@ def write_features(
     lags: int = LAGS,
     slots: int = SLOTS,
     hourly: DataFrame | None = None,
+    start: str | Mapping[str, str] = "month_start",
 ) -> FeatureBuild:
     """Build and write the feature table below ``out_dir``.
 
@@ -159,11 +165,12 @@ def write_features(
     three consumers of the hourly table share one scan of the feed. Pass an
     already materialised ``hourly`` table to reuse it. The feature table is
     partitioned by month, so a month split reads only the months it needs.
-    Unlabelled rows go to their own table and are counted.
+    Unlabelled rows go to their own table and are counted. For ``start``
+    see :func:`dense_plant_days`.
     """
     if hourly is None:
         hourly = write_table(hourly_means(bids, fuels), f"{out_dir}/hourly")
-    lagged = write_table(lagged_history(hourly, lags, slots), f"{out_dir}/lagged")
+    lagged = write_table(lagged_history(hourly, lags, slots, start), f"{out_dir}/lagged")
     unlabelled = write_table(unlabelled_plant_days(lagged), f"{out_dir}/unlabelled")
     feats = feature_rows(lagged, hourly, holidays).withColumn("month", F.month("date"))
     table = write_table(feats, f"{out_dir}/features", partition_by=["month"])

@@ -3,7 +3,9 @@ Python UDF, no cartesian product and no single-partition exchange."""
 
 from __future__ import annotations
 
-from bidlab.operators.sizing import broadcast_if_small, row_count_at_most
+from pyspark.sql import functions as F
+
+from bidlab.operators.sizing import broadcast_if_small
 from bidlab.plans.features import build_features
 from bidlab.sources.readers import load_bids, read_holiday_rows, table_path
 
@@ -14,10 +16,12 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_count_stops_past_the_limit(spark):
-    df = spark.range(1000)
-    assert row_count_at_most(df, 10) == 11
-    assert row_count_at_most(df, 5000) == 1000
+def test_small_side_is_computed_once_and_not_cached(spark):
+    side = spark.range(10).select("id", F.uuid().alias("drawn"), F.current_date().alias("day"))
+    small = broadcast_if_small(side, max_rows=10)
+    assert small.collect() == small.collect() and small.schema == side.schema
+    assert not side.storageLevel.useMemory and not small.storageLevel.useMemory
+    assert broadcast_if_small(side, max_rows=9) is side
 
 
 def test_broadcast_only_within_the_limit(spark, capsys):
