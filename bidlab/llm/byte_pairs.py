@@ -59,7 +59,9 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def _encoded(docs: DataFrame, tokenizer: Tokenizer, finish: Callable, schema: str) -> DataFrame:
+def _encoded(
+    docs: DataFrame, tokenizer: Tokenizer, finish: Callable, schema: str, block_bytes: int | None = None
+) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def work(words: list[bytes], _: list) -> Callable:
@@ -80,15 +82,16 @@ def _encoded(docs: DataFrame, tokenizer: Tokenizer, finish: Callable, schema: st
         return finish(doc_ids, ids, shared.value)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = number_words(texts, regex.compile(PATTERN).findall)
+    blocks = number_words(texts, regex.compile(PATTERN).findall, block_bytes=block_bytes)
     return back_in_place(blocks, in_buckets(blocks, work), place, schema)
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int | None = None) -> DataFrame:
     """Token ids of every document: ``doc_id`` and ``ids``, one row for each input row.
 
     The ids equal those of encoding the text as a whole, without special
     tokens. Null and empty texts have no ids. Other columns are ignored.
+    ``block_bytes`` of text are worked on at once in a task.
     """
 
     def finish(doc_ids: pa.Array, ids: list[np.ndarray], _: Tokenizer) -> pa.Table:
@@ -96,7 +99,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         flat = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)
         return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(sizes), pa.array(flat))})
 
-    return _encoded(docs, tokenizer, finish, "doc_id long, ids array<int>")
+    return _encoded(docs, tokenizer, finish, "doc_id long, ids array<int>", block_bytes)
 
 
 def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -103,7 +103,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document, plain and encoded."""
     found = secret_spans(read(spark, data_dir, "documents"))
     return found.select(
-        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_unsearched"
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans"
     )
 
 

@@ -70,18 +70,21 @@ def _band_keys(sketch: np.ndarray) -> np.ndarray:
 
 
 def _sketches(words: int):
+    """Sketches of (id, text, mark); ``node`` is a digest of the set, so equal sets are one node."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, bands = [], [], []
+            sizes, nodes, bands = [], [], []
             for text in as_bytes(batch.column(1)):
                 shingles = shingle_set((text or b"").translate(LOWER), words)
                 sizes.append(len(shingles))
-                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
+                nodes.append(int.from_bytes(digest, "little", signed=True) if len(shingles) else None)
                 bands.append(_band_keys(similarity_sketch(shingles)) if len(shingles) else None)
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                ["doc_id", "mark", "n_shingles", "node", "bands"],
             )
 
     return run
@@ -148,34 +151,29 @@ def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """The near-duplicate group of every document.
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each row of ``docs`` (``doc_id``, ``text``) with the ``component`` of its text.
 
-    Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id`` (the
-    smallest id reachable over links, itself included) and ``kept`` (whether
-    that is the document itself), one row for each input row. A-Z count as
-    a-z; words end at ASCII white space; a text of fewer than ``words`` words
-    is one shingle. Null, empty and blank texts have no shingles and no links.
-    Rows that repeat an id are judged one by one, each by its own text. A row
-    without an id has no component and is kept. Other columns are ignored.
+    Returns ``doc_id``, ``mark`` (a hash of the text, to tell rows of one id
+    apart), ``n_shingles``, ``component`` and ``component_id``, its smallest
+    ``doc_id``; both are null for rows without an id or shingles.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.withColumn("mark", F.xxhash64("text"))
     sketches = written(
-        docs.mapInArrow(_sketches(words), "doc_id long, n_shingles long, digest binary, bands array<long>"),
+        docs.mapInArrow(_sketches(words), "doc_id long, mark long, n_shingles long, node long, bands array<long>"),
         "sketches",
     )
-    filled = sketches.where("digest is not null and doc_id is not null")
-    classes = written(filled.groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
+    filled = sketches.where("node is not null and doc_id is not null")
+    classes = written(filled.groupBy("node").agg(F.min(F.struct("doc_id", "mark")).alias("first")).select("node", "first.*"), "classes")
 
-    first = filled.join(classes, "digest").where("doc_id = node")
+    first = filled.join(classes, ["node", "doc_id", "mark"])
     banded = first.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
     buckets = written(banded.join(shared.select("band", "pivot"), "band").distinct(), "buckets")
-    wanted = buckets.select("node").distinct()
+    wanted = classes.join(buckets.select("node").distinct(), "node")
+    # repeated rows have one text, which is taken once
     texts = written(
-        docs.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi").where("text is not null"), "texts"
+        docs.where("text is not null").join(wanted, ["doc_id", "mark"]).select("node", "text").dropDuplicates(["node"]), "texts"
     )
 
     starts = buckets.select("pivot", "node").distinct()
@@ -191,15 +189,35 @@ def near_duplicate_groups(
     )
     rest = _unsettled(buckets, written(connected_components(links), "components"))
     links = links.union(_compare(rest, texts, words, percent))
-    roots = written(connected_components(links), "components").toDF("node", "component")
-    whole = (
-        sketches.join(classes, "digest", "left")
-        .join(roots, "node", "left")
-        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")))
+    roots = connected_components(links)
+    placed = written(
+        classes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component")), "components"
     )
-    return whole.select(
-        "doc_id", "n_shingles", "component_id",
-        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    nodes = placed.select("node", "component").join(smallest, "component")
+    # rows without an id stay apart, even if their text is known
+    own = F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")
+    return sketches.select("doc_id", "mark", "n_shingles", own).join(nodes, "node", "left").drop("node")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The near-duplicate group of every document.
+
+    Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id`` (the
+    smallest id reachable over links, itself included) and ``kept`` (whether
+    that is the document itself), one row for each input row. A-Z count as
+    a-z; words end at ASCII white space; a text of fewer than ``words`` words
+    is one shingle. Null, empty and blank texts have no shingles and no links.
+    Rows that repeat an id are judged one by one, each by its own text. A row
+    without an id has no component and is kept. Other columns are ignored.
+    """
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    component = F.coalesce("component_id", "doc_id")
+    return _grouped(docs, words, percent).select(
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
 
 
@@ -228,6 +246,21 @@ def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that represent their near-duplicate group, with all columns of ``docs``."""
-    dropped = near_duplicate_groups(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each near-duplicate group, with all columns of ``docs`` in their order.
+
+    The row with the smallest ``doc_id`` stays. Rows are judged by their own
+    text, also where several share an id; of rows that repeat id and text, one
+    stays. Rows without an id, or whose text has no words, all stay.
+    """
+    mark = F.xxhash64(F.col("text").cast("string"))
+    grouped = _grouped(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), words, percent)
+    rows = written(grouped.where("component is not null").groupBy("component", "doc_id", "mark").agg(F.count("*").alias("n")), "members")
+    kept = rows.groupBy("component").agg(F.min(F.struct("doc_id", "mark", "n")).alias("kept")).select("component", "kept.*")
+    dropped = rows.join(kept, ["component", "doc_id", "mark"], "left_anti").select(F.col("doc_id").alias("id"), F.col("mark").alias("text_mark"))
+    same = (F.col("doc_id") == F.col("id")) & (mark == F.col("text_mark"))
+    left = docs.join(dropped, same, "left_anti")
+    repeated = written(kept.where("n > 1").select(F.col("doc_id").alias("id"), F.col("mark").alias("text_mark")), "repeated")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same, "left_anti").unionByName(once)

@@ -125,8 +125,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [_measures(t or b"") for t in as_bytes(batch.column(0))]
         yield pa.record_batch(
-            [pa.array([_votes(m) for m, _ in found], pa.string()), pa.array([f for _, f in found], pa.list_(pa.float64()))],
-            ["votes", "features"],
+            [batch.column(1), pa.array([_votes(m) for m, _ in found], pa.string()),
+             pa.array([f.astype(np.float32) for _, f in found], pa.list_(pa.float32()))],
+            ["draw", "votes", "features"],
         )
 
 
@@ -139,10 +140,10 @@ def fit_quality(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray,
         return np.zeros(FEATURES), -10.0
     draw = F.xxhash64("doc_id", F.lit("quality"))
     share = min(1.0, 2 * rows / sum(r["count"] for r in counted))
-    # the ids are drawn first, so that only the sample's texts are moved
+    # the sample is measured where its texts are, so that only numbers are moved
     sample = texts.where(F.abs(draw % 1_000_000) <= share * 1_000_000).select("text", draw.alias("draw"))
-    found = sample.orderBy("draw").limit(rows).select("text").mapInArrow(_features, "votes string, features array<double>")
-    found = found.collect()
+    measured = sample.mapInArrow(_features, "draw long, votes string, features array<float>")
+    found = measured.orderBy("draw").limit(rows).collect()
     if not found:
         return np.zeros(FEATURES), -10.0
     features = np.array([r.features for r in found])

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,25 +26,36 @@ from pyspark.sql import functions as F
 from bidlab.llm.stages import written
 
 BLOCK_BYTES = 32_000_000
+PART = 1 << 20
 SCHEMA = "block string, bucket int, docs binary, words binary"
 
 
-def packed(*arrays: np.ndarray) -> bytes:
-    """Arrays of numbers in one compressed piece; equal bytes of neighbouring numbers lie together."""
-    parts = []
-    for a in arrays:
-        planes = np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.dtype.itemsize)
-        parts.append(f"{a.dtype.str}{len(a)}".encode().ljust(24) + planes.T.tobytes())
-    return zstandard.compress(b"".join(parts), 9)
+def packed(*arrays: np.ndarray | list[np.ndarray]) -> bytes:
+    """Arrays of numbers in one compressed piece; equal bytes of neighbouring numbers lie together.
+
+    A list of arrays of one kind is packed as a single array, part by part.
+    """
+    packer = zstandard.ZstdCompressor(9).compressobj()
+    out = []
+    for array in arrays:
+        parts = array if isinstance(array, list) else [array]
+        for i, a in enumerate(parts):
+            planes = np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.dtype.itemsize)
+            head = f"{a.dtype.str}{'+' if i + 1 < len(parts) else ' '}{len(a)}"
+            out += [packer.compress(head.encode().ljust(24)), packer.compress(planes.T.tobytes())]
+    return b"".join([*out, packer.flush()])
 
 
 def unpacked(data: bytes) -> list[np.ndarray]:
     """The arrays given to ``packed``."""
-    data, at, arrays = zstandard.decompress(data), 0, []
+    data, at, arrays, parts = zstandard.ZstdDecompressor().decompressobj().decompress(data), 0, [], []
     while at < len(data):
-        kind, size = np.dtype(data[at : at + 3].decode()), int(data[at + 3 : at + 24])
+        kind, size = np.dtype(data[at : at + 3].decode()), int(data[at + 4 : at + 24])
         planes = np.frombuffer(data, np.uint8, size * kind.itemsize, at + 24).reshape(kind.itemsize, size)
-        arrays.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
+        parts.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
+        if data[at + 3 : at + 4] != b"+":
+            arrays.append(np.concatenate(parts) if len(parts) > 1 else parts[0])
+            parts = []
         at += 24 + size * kind.itemsize
     return arrays
 
@@ -63,44 +75,66 @@ def unpacked_words(data: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
-def _numbered(split: Callable[[str], list], buckets: int, tally: Callable | None):
-    """Blocks of rows of (id, text, ...): word places, and each bucket's words."""
+def _numbered(split: Callable[[str], list], buckets: int, tally: Callable | None, block_bytes: int):
+    """Blocks of rows of (id, text, ...): word places, and each bucket's words.
+
+    Only the numbering of a block's words is held for the whole block; places
+    are kept in parts of ``PART`` words, which are renumbered and packed in turn.
+    """
 
-    def close(rows: list[tuple], slots: list[np.ndarray], words: list) -> Iterator[tuple]:
+    def close(rows: list[tuple], sizes: list[int], parts: list[np.ndarray], number: dict) -> Iterator[tuple]:
         block = uuid.uuid4().hex
-        sizes = np.array([len(s) for s in slots], np.uint32)
-        places = np.concatenate(slots) if slots else np.empty(0, np.uint32)
-        order = np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")
-        rank = np.empty(len(words), np.uint32)
-        rank[order] = np.arange(len(words), dtype=np.uint32)
-        words = [words[i] for i in order]
-        raw = [w.encode() if isinstance(w, str) else w for w in words]
+        raw = [w.encode() if isinstance(w, str) else w for w in number]
+        number.clear()
+        seen = np.zeros(len(raw), np.int64)
+        for part in parts:
+            seen += np.bincount(part, minlength=len(raw))
+        order = np.argsort(-seen, kind="stable")
+        rank = np.empty(len(raw), np.uint32)
+        rank[order] = np.arange(len(raw), dtype=np.uint32)
+        raw = [raw[i] for i in order]
         home = np.fromiter((zlib.crc32(w) % buckets for w in raw), np.uint16, len(raw))
-        places = rank[places]
+        counts, first, ends = None, 0, np.cumsum(sizes)
+        for i, part in enumerate(parts):
+            part[:] = rank[part]
+            if tally:
+                last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + len(part), "right"))
+                own = tally(rows[first:last], np.repeat(np.arange(last - first), sizes[first:last]), part, len(raw))
+                counts = [a + b for a, b in zip(counts, own)] if i else own
+                first = last
         ids = np.array([r[0] if r[0] is not None else 0 for r in rows], np.int64)
         missing = np.array([r[0] is None for r in rows], np.uint8)
-        counts = tally(rows, np.repeat(np.arange(len(rows)), sizes), places, len(words)) if tally else None
-        yield block, -1, packed(ids, missing, sizes, places, home), None
+        yield block, -1, packed(ids, missing, np.array(sizes, np.uint32), parts, home), None
+        parts.clear()
         for bucket in np.unique(home).tolist():
             own = np.flatnonzero(home == bucket)
             more = packed(*(c[own] for c in counts)) if tally else None
             yield block, bucket, more, packed_words([raw[i] for i in own])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows, slots, size, number = [], [], 0, defaultdict()
+        rows, sizes, parts, recent, waiting, size = [], [], [], [], 0, 0
+        number: defaultdict = defaultdict()
         number.default_factory = number.__len__
+
+        def joined() -> list[np.ndarray]:
+            return [*parts, np.concatenate([*recent, np.empty(0, np.uint32)])]
+
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                words = split(row[1] or "")
-                slots.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
-                rows.append((row[0], None, *row[2:]))
-                size += len(row[1] or "") + 100
-                if size > BLOCK_BYTES:
-                    yield from close(rows, slots, list(number))
-                    rows, slots, size = [], [], 0
-                    number.clear()
+            lengths = pc.binary_length(batch.column(1)).to_pylist()
+            for i, length in enumerate(lengths):
+                words = split(batch.column(1)[i].as_py() or "")
+                recent.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
+                sizes.append(len(words))
+                rows.append((batch.column(0)[i].as_py(), None, *(c[i].as_py() for c in batch.columns[2:])))
+                size += (length or 0) + 100
+                waiting += len(words)
+                if waiting > PART:
+                    parts, recent, waiting = joined(), [], 0
+                if size > block_bytes:
+                    yield from close(rows, sizes, joined(), number)
+                    rows, sizes, parts, recent, waiting, size = [], [], [], [], 0, 0
         if rows:
-            yield from close(rows, slots, list(number))
+            yield from close(rows, sizes, joined(), number)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in blocks(batches):
@@ -112,14 +146,18 @@ def _numbered(split: Callable[[str], list], buckets: int, tally: Callable | None
     return run
 
 
-def number_words(docs: DataFrame, split: Callable[[str], list], tally: Callable | None = None) -> DataFrame:
+def number_words(
+    docs: DataFrame, split: Callable[[str], list], tally: Callable | None = None, block_bytes: int | None = None
+) -> DataFrame:
     """The words of ``docs`` (id, text and more columns) in blocks, written to the shared folder.
 
     ``tally`` may add arrays of numbers to each block's words: it gets the
-    rows, the row and the word number of each place, and how many words there are.
+    rows, the row and the word number of each place, and how many words there
+    are. It may see a block's rows in several parts. Smaller blocks take less
+    memory and more disk; the results do not depend on them.
     """
     buckets = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 60_000)
-    return written(docs.mapInArrow(_numbered(split, buckets, tally), SCHEMA), "words")
+    return written(docs.mapInArrow(_numbered(split, buckets, tally, block_bytes or BLOCK_BYTES), SCHEMA), "words")
 
 
 def distinct_words(table: pa.Table) -> tuple[list[bytes], list]:

@@ -90,3 +90,17 @@ def test_removal_keeps_columns_and_odd_rows(spark, prose):
     assert kept.columns == docs.columns
     assert sorted(map(str, kept.collect())) == sorted(map(str, [r for r in docs.collect() if r.doc_id != 2]))
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(spark, prose):
+    one, two, three = (" ".join(prose(50)) for _ in range(3))
+    rows = [
+        ("a", 5, one + " end"), ("b", 5, two), ("c", 1, one), ("d", 9, two + " end"), ("e", 7, three), ("f", 7, three), ("g", 7, three + " end"),
+    ]
+    docs = spark.createDataFrame(rows, "name string, doc_id long, text string").repartition(3)
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    names = {r.name for r in kept.collect()}
+    assert names & set("abcd") == {"b", "c"} and len(names) == 3 and names - set("bc") <= set("efg")
+    got = sorted((r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect())
+    assert got == [(1, 1), (5, 1), (5, 5), (7, 7), (7, 7), (7, 7), (9, 5)]
