@@ -39,8 +39,8 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return encode(docs, jobs.tokenizer())
+    """Token ids of each document; in small blocks, since all stages share the executors' memory."""
+    return encode(docs, jobs.tokenizer(), block_bytes=8_000_000)
 
 
 STAGES = [
