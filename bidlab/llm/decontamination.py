@@ -10,6 +10,7 @@ taken in blocks, one pass over the documents each, which bounds the automaton.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,62 +33,92 @@ class PassageAutomaton:
 
     A passage is ``window`` consecutive words of an item, or the whole item if
     it is shorter. ``find`` returns which words of a text lie in any passage.
+
+    States and words are numbers in plain arrays. Nearly every state has one
+    next word and belongs to one item; only the others need a table of their own.
     """
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int) -> None:
         self.window = window
-        self.steps: list[dict[bytes, int]] = [{}]
-        self.link, self.size = [-1], [0]
-        items = [(name, words) for name, words in items if words]
+        self.number: dict[bytes, int] = {}
+        self.link, self.size, self.word, self.next = array("i"), array("i"), array("i"), array("i")
+        self.more: dict[int, dict[int, int]] = {}
+        self._state(0, -1)
+        items = [(name, [self.number.setdefault(w, len(self.number)) for w in words]) for name, words in items if words]
         for _, words in items:
             last = 0
             for word in words:
                 last = self._extend(last, word)
         # the state of the last `window` words of each state, and the items they occur in
         order = sorted(range(len(self.size)), key=self.size.__getitem__)
-        self.passage = [0] * len(order)
+        self.passage = array("i", bytes(4 * len(order)))
         for state in order[1:]:
             above = self.link[state]
             self.passage[state] = state if self.size[above] < window else self.passage[above]
-        self.items: dict[int, set[str]] = {}
-        self.short: dict[int, list[tuple[int, str]]] = {}
-        for name, words in items:
+        self.names = [name for name, _ in items]
+        self.item = array("i", [-1]) * len(order)
+        self.others: dict[int, set[int]] = {}
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        for i, (_, words) in enumerate(items):
             state = 0
             for n, word in enumerate(words, 1):
-                state = self.steps[state][word]
-                if n >= window:
-                    self.items.setdefault(self.passage[state], set()).add(name)
+                state = self._step(state, word)
+                passage = self.passage[state]
+                if n >= window and self.item[passage] != i:
+                    if self.item[passage] < 0:
+                        self.item[passage] = i
+                    else:
+                        self.others.setdefault(passage, set()).add(i)
             if len(words) < window:
-                self.short.setdefault(state, []).append((len(words), name))
-        for state in order[1:]:
-            if above := self.short.get(self.link[state]):
-                self.short[state] = self.short.get(state, []) + above
+                self.short.setdefault(state, []).append((len(words), i))
+        if self.short:
+            for state in order[1:]:
+                if above := self.short.get(self.link[state]):
+                    self.short[state] = self.short.get(state, []) + above
         self.least = min([window, *(len(words) for _, words in items)])
+        self.begins = array("i", [self._step(0, word) for word in range(len(self.number))])
 
-    def _state(self, size: int, steps: dict[bytes, int], link: int) -> int:
+    def _state(self, size: int, link: int) -> int:
         self.size.append(size)
-        self.steps.append(steps)
         self.link.append(link)
+        self.word.append(-1)
+        self.next.append(-1)
         return len(self.size) - 1
 
-    def _split(self, state: int, word: bytes) -> int:
+    def _step(self, state: int, word: int) -> int | None:
+        """The state after ``word``, if any passage goes on with it."""
+        if self.word[state] == word:
+            return self.next[state]
+        more = self.more.get(state)
+        return more.get(word) if more else None
+
+    def _lead(self, state: int, word: int, to: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.next[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
+
+    def _split(self, state: int, word: int) -> int:
         """The state for exactly ``state`` and ``word``, parted from longer passages if need be."""
-        there = self.steps[state][word]
+        there = self._step(state, word)
         if self.size[there] == self.size[state] + 1:
             return there
-        part = self._state(self.size[state] + 1, dict(self.steps[there]), self.link[there])
+        part = self._state(self.size[state] + 1, self.link[there])
+        self.word[part], self.next[part] = self.word[there], self.next[there]
+        if there in self.more:
+            self.more[part] = dict(self.more[there])
         self.link[there] = part
-        while state >= 0 and self.steps[state].get(word) == there:
-            self.steps[state][word] = part
+        while state >= 0 and self._step(state, word) == there:
+            self._lead(state, word, part)
             state = self.link[state]
         return part
 
-    def _extend(self, last: int, word: bytes) -> int:
-        if word in self.steps[last]:
+    def _extend(self, last: int, word: int) -> int:
+        if self._step(last, word) is not None:
             return self._split(last, word)
-        new = self._state(self.size[last] + 1, {}, 0)
-        while last >= 0 and word not in self.steps[last]:
-            self.steps[last][word] = new
+        new = self._state(self.size[last] + 1, 0)
+        while last >= 0 and self._step(last, word) is None:
+            self._lead(last, word, new)
             last = self.link[last]
         if last >= 0:
             self.link[new] = self._split(last, word)
@@ -95,36 +126,47 @@ class PassageAutomaton:
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Spans of words (first, last exclusive; apart from each other) and the items found."""
-        steps, link, size, window, least = self.steps, self.link, self.size, self.window, self.least
+        link, size, window, least = self.link, self.size, self.window, self.least
+        own, following, more, number, begins = self.word, self.next, self.more, self.number.get, self.begins
         spans: list[tuple[int, int]] = []
-        found: set[str] = set()
+        found: set[int] = set()
         state = length = 0
-        for at, word in enumerate(words):
-            step = steps[state].get(word)
-            while step is None and state:
+        for at, text in enumerate(words):
+            word = number(text)
+            if word is None:
+                state = length = 0
+                continue
+            while state:
+                if own[state] == word:
+                    state = following[state]
+                    break
+                if state in more and word in more[state]:
+                    state = more[state][word]
+                    break
                 state = link[state]
                 length = size[state]
-                step = steps[state].get(word)
-            if step is None:
-                continue
-            state = step
+            else:
+                # every known word begins some passage
+                state = begins[word]
             length += 1
             if length < least:
                 continue
             hit = 0
             if length >= window:
                 hit = window
-                found |= self.items[self.passage[state]]
-            for words_long, name in self.short.get(state, ()):
+                passage = self.passage[state]
+                found.add(self.item[passage])
+                found.update(self.others.get(passage, ()))
+            for words_long, item in self.short.get(state, ()):
                 if words_long <= length:
                     hit = max(hit, words_long)
-                    found.add(name)
+                    found.add(item)
             if hit:
                 first = at + 1 - hit
                 while spans and spans[-1][1] >= first:
                     first = min(first, spans.pop()[0])
                 spans.append((first, at + 1))
-        return spans, found
+        return spans, {self.names[i] for i in found}
 
 
 def _automata(benchmark: DataFrame, window: int) -> Iterator[PassageAutomaton]:

@@ -16,6 +16,7 @@ from bidlab.llm.byte_pairs import Tokenizer, round_trip_digests
 from bidlab.llm.conversations import ordered_turns, prefix_trie, shared_openings
 from bidlab.llm.decontamination import benchmark_passages
 from bidlab.llm.exact_duplicates import exact_duplicate_groups
+from bidlab.llm.labelled_urls import labelled_urls
 from bidlab.llm.language_id import identify_languages
 from bidlab.llm.language_model import score_documents
 from bidlab.llm.licenses import license_statements
@@ -23,7 +24,7 @@ from bidlab.llm.near_duplicates import near_duplicate_groups
 from bidlab.llm.quality import quality
 from bidlab.llm.secrets import secret_spans
 from bidlab.llm.toxicity import toxicity
-from bidlab.llm.url_filter import judge_urls, urls_labelled_by_rules
+from bidlab.llm.url_filter import judge_urls
 from bidlab.llm.whitening import whiten
 from bidlab.sources.readers import table_path
 
@@ -49,9 +50,8 @@ def tokenizer(folder: str | None = None) -> Tokenizer:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each crawled page's url is allowed; urls that a rule fits teach the classifier."""
-    pages = read(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, urls_labelled_by_rules(pages, URL_RULES))
+    """Whether each crawled page's url is allowed, by a rule or else by what labelled urls teach."""
+    return judge_urls(read(spark, data_dir, "pages"), URL_RULES, labelled_urls(spark))
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from bidlab.llm.labelled_urls import labelled_urls
 from bidlab.llm.url_filter import judge_urls, train_url_classifier, urls_labelled_by_rules
 
 RULES = {"org/": "allow", "example.org/es/": "block", "net/x": "block"}
@@ -48,3 +49,12 @@ def test_classifier_on_unseen_hosts(spark):
     pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls[200:])], "page_id long, url string")
     got = {r.page_id: r.verdict for r in judge_urls(pages, {}, labelled).collect()}
     assert sum(got[i] == v for i, (_, v) in enumerate(urls[200:])) >= 0.95 * len(got)
+
+
+def test_labelled_urls_judge_other_sites(spark):
+    """Made-up sites that the labelled table does not name."""
+    block = ["casino-bets.example.com", "www.cheap-pills.example.net", "blog.free-porn.example.org", "spam-ads.example.com", "poker-bonus.example.net"]
+    allow = ["city-museum.example.com", "www.ororhe.example.net", "blog.thandet.example.org", "history-forum.example.com", "qwzkv.example.net"]
+    pages = spark.createDataFrame([(i, f"https://{h}/en/{i}") for i, h in enumerate(block + allow)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, {}, labelled_urls(spark)).collect()}
+    assert [got[i] for i in range(10)] == ["block"] * 5 + ["allow"] * 5
