@@ -38,7 +38,8 @@ _NO_ENDORSEMENT = (
 
 
 def _gnu(kind: str, version: str) -> list[str]:
-    """The notices that go with a GNU license: one line, the grant alone, and the whole notice."""
+    """The notices that go with a GNU license: short ones, the grant alone, and the whole notice."""
+    short = "".join(w[0] for w in f"{kind} Public License".split())
     terms = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
         f"GNU {kind} Public License "
@@ -49,6 +50,8 @@ def _gnu(kind: str, version: str) -> list[str]:
     )
     return [
         f"This work is licensed under the GNU {kind} Public License, version {version}.",
+        f"This program is licensed under the GNU {short} v{version} or later.",
+        f"Licensed under the {short}v{version}.",
         f"{terms}version {version} as published by the Free Software Foundation.",
         grant,
         f"{grant} This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
@@ -58,6 +61,18 @@ def _gnu(kind: str, version: str) -> list[str]:
     ]
 
 
+def _creative_commons(terms: str, short: str) -> list[str]:
+    return [
+        f"Licensed under CC {short} 4.0.",
+        f"This work is licensed under a Creative Commons {terms} 4.0 International License.",
+    ]
+
+
+_COPYING = (
+    "GNU GENERAL PUBLIC LICENSE Version {} Copyright (C) ___ Free Software Foundation, Inc. ___ Everyone is permitted to "
+    "copy and distribute verbatim copies of this license document, but changing it is not allowed."
+)
+
 #: License statements in their usual published wording, whole, by SPDX identifier.
 WORDINGS = {
     "MIT": [
@@ -82,8 +97,8 @@ WORDINGS = {
         "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
         "governing permissions and limitations under the License.",
     ],
-    "GPL-2.0": _gnu("General", "2"),
-    "GPL-3.0": _gnu("General", "3"),
+    "GPL-2.0": [*_gnu("General", "2"), _COPYING.format("2, June 1991")],
+    "GPL-3.0": [*_gnu("General", "3"), _COPYING.format("3, 29 June 2007")],
     "LGPL-2.1": _gnu("Lesser General", "2.1"),
     "LGPL-3.0": _gnu("Lesser General", "3"),
     "AGPL-3.0": _gnu("Affero General", "3"),
@@ -95,12 +110,34 @@ WORDINGS = {
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD.format("")],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD.format(_NO_ENDORSEMENT)],
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-4.0": _creative_commons("Attribution", "BY"),
+    "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike", "BY-SA"),
+    "CC-BY-NC-4.0": _creative_commons("Attribution-NonCommercial", "BY-NC"),
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE "
+        "IS PROVIDED \"AS IS\" AND ___ DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED "
+        "WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL ___ BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+        "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION "
+        "OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
+        "THIS SOFTWARE.",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means.",
+    ],
 }
+#: GNU licenses are tagged with what holds for later versions.
+TAGGED = re.compile(r"GPL-")
+for _name, _texts in WORDINGS.items():
+    _texts += [f"SPDX-License-Identifier: {_name}{end}" for end in (("", "-only", "-or-later") if TAGGED.search(_name) else ("",))]
 
-CANDIDATE = re.compile(r"licen[sc]e|permission is hereby|redistribution and use|source code form|public domain", re.I)
+CANDIDATE = re.compile(
+    r"licen[sc]e|permission is hereby|permission to use|redistribution and use|source code form|public domain", re.I
+)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Words whose change still leaves the statement the same.
 FREE_WORDS = frozenset(
@@ -108,7 +145,8 @@ FREE_WORDS = frozenset(
     "licensed licenced released distributed available published provided license licence terms version v".split()
 )
 LEAST_SAVING = 0.25
-CONFIRMED = 8
+#: At least so many of the best wordings are compared; more, as long as none fits.
+COMPARED = 8
 #: A statement may begin this many characters before its usual place.
 SLACK = 16
 #: Words shortly before a statement that turn it round.
@@ -155,8 +193,13 @@ class LicenseScanner:
                     begin += 1
                 ranked.append((1 - len(packer.compress(block)) / alone[block], name, words, size, begin))
             ranked.sort(key=lambda r: (-r[0], r[1]))
-            checked = [self._compared(text, *r) for r in ranked[:CONFIRMED] if r[0] >= LEAST_SAVING]
-            if confirmed := [c for c in checked if c]:
+            confirmed: list[dict] = []
+            for i, candidate in enumerate(ranked):
+                if candidate[0] < LEAST_SAVING or i >= COMPARED and confirmed:
+                    break
+                if told := self._compared(text, *candidate):
+                    confirmed.append(told)
+            if confirmed:
                 found.append(min(confirmed, key=lambda c: (len(c["differences"].split()), -c["saved"])))
         return found
 

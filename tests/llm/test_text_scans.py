@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bidlab.llm import decontamination, jobs
 from bidlab.llm.decontamination import benchmark_passages, without_benchmark_passages
-from bidlab.llm.licenses import license_statements
+from bidlab.llm.licenses import WORDINGS, LicenseScanner, license_statements
 from bidlab.llm.quality import good_documents, quality
 from bidlab.llm.secrets import secret_spans, secrets
 from bidlab.llm.toxicity import toxicity
@@ -153,6 +153,38 @@ def test_licenses_by_their_whole_text(documents):
     assert got == {0: ["BSD-2-Clause"], 1: ["BSD-3-Clause"], 2: ["GPL-3.0"], 3: ["GPL-2.0"], 4: []}
 
 
+@pytest.mark.parametrize(
+    "text, licenses",
+    [
+        ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("# SPDX-License-Identifier: LicenseRef-Own", []),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution 9.0 International License.", []),
+        ("This program is licensed under the GNU GPL v3 or later.", ["GPL-3.0"]),
+        ("This program is licensed under the GNU GPL v7 or later.", []),
+        (
+            "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc. "
+            "<https://fsf.org/>\nEveryone is permitted to copy and distribute verbatim copies\nof this license document, but "
+            "changing it is not allowed.", ["GPL-3.0"],
+        ),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("The films were released into the public domain.", []),
+        ("Permission to use, copy, and change this hall is granted by the mayor.", []),
+    ],
+)
+def test_common_statements_and_near_misses(text, licenses):
+    scanner = LicenseScanner()
+    for around in ("{}", "Some words before.\n{}\nMore words after it.", "é {} é"):
+        assert sorted({f["license"] for f in scanner.scan(around.format(text))}) == licenses
+
+
+def test_isc_license():
+    text = next(t for t in WORDINGS["ISC"] if t.startswith("Permission")).replace("___", "THE AUTHOR")
+    assert [f["license"] for f in LicenseScanner().scan(f"Copyright 2018 A. Silva\n\n{text}\n")] == ["ISC"]
+
+
 def test_secrets_plain_and_wrapped(documents):
     secret = "x password=abcdefgh1 y"  # made up for the test
     b64 = lambda data: base64.b64encode(data if isinstance(data, bytes) else data.encode()).decode()
