@@ -143,11 +143,11 @@ def fit_quality(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray,
     # the sample is measured where its texts are, so that only numbers are moved
     sample = texts.where(F.abs(draw % 1_000_000) <= share * 1_000_000).select("text", draw.alias("draw"))
     measured = sample.mapInArrow(_features, "draw long, votes string, features array<float>")
-    found = measured.orderBy("draw").limit(rows).collect()
-    if not found:
+    found = measured.orderBy("draw").limit(rows).select("votes", "features").toArrow()
+    if not found.num_rows:
         return np.zeros(FEATURES), -10.0
-    features = np.array([r.features for r in found])
-    weights, thresholds = fit_ordinal(features, np.array([[chances[r.votes]] for r in found]))
+    features = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).astype(float)
+    weights, thresholds = fit_ordinal(features, np.array([[chances[v]] for v in found["votes"].to_pylist()]))
     return weights, float(thresholds[0])
 
 

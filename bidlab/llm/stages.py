@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bidlab.sources.storage import output_path
 
 
+def take_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """From now on, hand Python workers ``rows`` rows at a time.
+
+    Spark's own 10,000 rows of whole documents take tens of megabytes, several
+    times over in each worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
 

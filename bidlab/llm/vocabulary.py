@@ -35,10 +35,11 @@ def packed(*arrays: np.ndarray | list[np.ndarray]) -> bytes:
 
     A list of arrays of one kind is packed as a single array, part by part.
     """
-    packer = zstandard.ZstdCompressor(9).compressobj()
+    arrays = [a if isinstance(a, list) else [a] for a in arrays]
+    # the packer takes memory by the size it expects
+    packer = zstandard.ZstdCompressor(9).compressobj(size=sum(24 + a.nbytes for parts in arrays for a in parts))
     out = []
-    for array in arrays:
-        parts = array if isinstance(array, list) else [array]
+    for parts in arrays:
         for i, a in enumerate(parts):
             planes = np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.dtype.itemsize)
             head = f"{a.dtype.str}{'+' if i + 1 < len(parts) else ' '}{len(a)}"
@@ -48,7 +49,7 @@ def packed(*arrays: np.ndarray | list[np.ndarray]) -> bytes:
 
 def unpacked(data: bytes) -> list[np.ndarray]:
     """The arrays given to ``packed``."""
-    data, at, arrays, parts = zstandard.ZstdDecompressor().decompressobj().decompress(data), 0, [], []
+    data, at, arrays, parts = zstandard.decompress(data), 0, [], []
     while at < len(data):
         kind, size = np.dtype(data[at : at + 3].decode()), int(data[at + 4 : at + 24])
         planes = np.frombuffer(data, np.uint8, size * kind.itemsize, at + 24).reshape(kind.itemsize, size)
