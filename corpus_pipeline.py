@@ -15,11 +15,12 @@ from bidlab.llm.decontamination import without_benchmark_passages
 from bidlab.llm.exact_duplicates import without_exact_duplicates
 from bidlab.llm.near_duplicates import without_near_duplicates
 from bidlab.llm.quality import good_documents
-from bidlab.llm.stages import written
+from bidlab.llm.stages import take_small_batches, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    take_small_batches(spark)
     return good_documents(docs)
 
 
@@ -30,16 +31,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    take_small_batches(spark)
     return without_near_duplicates(docs)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the wording of test items."""
+    take_small_batches(spark)
     return without_benchmark_passages(docs, jobs.read(spark, data_dir, "benchmark"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document; in small blocks, since all stages share the executors' memory."""
+    take_small_batches(spark)
     return encode(docs, jobs.tokenizer(), block_bytes=8_000_000)
 
 
