@@ -1,22 +1,20 @@
 """How likely a word's spelling is, bit by bit, by logistic context mixing.
 
 A word is its bytes and a space, eight binary decisions each. Four predictors
-look at the last one to four bytes, hashed into tables of counts. Their
-opinions are combined in the logistic domain with weights from a set that is
-chosen by how much the longest context has seen, and an adaptive map then
-corrects the result where it tends to be over- or underconfident. Weights and
-map are learned online, each decision being predicted before it is learned.
+look at the last one to four bytes, hashed into tables of counts. ``Mixer``
+combines their opinions, with weights chosen by how much the longest context
+has seen.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from bidlab.llm.linear import sigmoid
+from bidlab.llm.mixing import Mixer
 
 ORDERS, SLOT_BITS = 4, 18
 SLOTS = 1 << SLOT_BITS
-GATES, CELLS = 8, 33
+GATES = 8
 STEP = 200
 
 
@@ -62,20 +60,18 @@ def count_bits(words: list[bytes]) -> np.ndarray:
 
 
 class SpellingModel:
-    """Predictors' counts with mixing weights and the adaptive map."""
+    """Predictors' counts and how to mix their opinions."""
 
     def __init__(self, counts: np.ndarray, sample: list[bytes]) -> None:
         """``sample``: words that were counted, to learn the weights from."""
         self.counts = counts
-        self.weights = np.full((GATES, ORDERS), 1 / ORDERS)
-        grid = np.linspace(-8, 8, CELLS)
-        self.map = np.tile(sigmoid(grid), (GATES, 1))
+        self.mixer = Mixer(GATES, [1 / ORDERS] * ORDERS)
         if sample:
             data, hashes, _ = _contexts(sample)
             steps = [(self._opinions(slots, bit, True), bit) for slots, bit in _decisions(data, hashes)]
             for at in range(0, len(data), STEP):
                 for (opinions, gate), bit in steps:
-                    self._learn(opinions[:, at : at + STEP], gate[at : at + STEP], bit[at : at + STEP])
+                    self.mixer.learn(opinions[:, at : at + STEP], gate[at : at + STEP], bit[at : at + STEP])
 
     def _opinions(self, slots: list[np.ndarray], bit: np.ndarray, counted: bool) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log odds of a 1, and the weight set; ``counted`` words are taken out of the counts."""
@@ -87,22 +83,6 @@ class SpellingModel:
             odds[order] = np.log((ones + 0.2) / (zeros + 0.2))
         return odds, np.minimum(np.log2(zeros + ones + 1).astype(np.int64) // 2, GATES - 1)
 
-    def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        mixed = np.clip(np.einsum("on,no->n", odds, self.weights[gate]), -7.99, 7.99)
-        cell = (mixed + 8) * (CELLS - 1) / 16
-        low = cell.astype(np.int64)
-        part = cell - low
-        return mixed, low, part
-
-    def _learn(self, odds: np.ndarray, gate: np.ndarray, bit: np.ndarray) -> None:
-        mixed, low, part = self._mixed(odds, gate)
-        miss = bit - sigmoid(mixed)
-        slope = np.zeros_like(self.weights)
-        np.add.at(slope, gate, (miss * odds).T)
-        self.weights += 0.02 * slope / np.maximum(np.bincount(gate, minlength=GATES), 1)[:, None]
-        near = low + (part > 0.5)
-        np.add.at(self.map, (gate, near), 0.02 * (bit - self.map[gate, near]))
-
     def log10(self, words: list[bytes], counted: bool) -> np.ndarray:
         """Log10 probability of each word; ``counted`` says whether the words are among those counted."""
         if not words:
@@ -110,9 +90,6 @@ class SpellingModel:
         data, hashes, starts = _contexts(words)
         total = np.zeros(len(data))
         for slots, bit in _decisions(data, hashes):
-            odds, gate = self._opinions(slots, bit, counted)
-            mixed, low, part = self._mixed(odds, gate)
-            refined = self.map[gate, low] * (1 - part) + self.map[gate, low + 1] * part
-            one = np.clip((sigmoid(mixed) + refined) / 2, 1e-4, 1 - 1e-4)
+            one = self.mixer.chance(*self._opinions(slots, bit, counted))
             total += np.log10(np.where(bit == 1, one, 1 - one))
         return np.add.reduceat(total, starts)

@@ -30,14 +30,14 @@ PART = 1 << 20
 SCHEMA = "block string, bucket int, docs binary, words binary"
 
 
-def packed(*arrays: np.ndarray | list[np.ndarray]) -> bytes:
+def packed(*arrays: np.ndarray | list[np.ndarray], level: int = 9) -> bytes:
     """Arrays of numbers in one compressed piece; equal bytes of neighbouring numbers lie together.
 
     A list of arrays of one kind is packed as a single array, part by part.
     """
     arrays = [a if isinstance(a, list) else [a] for a in arrays]
     # the packer takes memory by the size it expects
-    packer = zstandard.ZstdCompressor(9).compressobj(size=sum(24 + a.nbytes for parts in arrays for a in parts))
+    packer = zstandard.ZstdCompressor(level).compressobj(size=sum(24 + a.nbytes for parts in arrays for a in parts))
     out = []
     for parts in arrays:
         for i, a in enumerate(parts):
@@ -76,7 +76,7 @@ def unpacked_words(data: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
-def _numbered(split: Callable[[str], list], buckets: int, tally: Callable | None, block_bytes: int):
+def _numbered(split: Callable[[str], list], buckets: int, tally: Callable | None, block_bytes: int, hashed: bool):
     """Blocks of rows of (id, text, ...): word places, and each bucket's words.
 
     Only the numbering of a block's words is held for the whole block; places
@@ -94,7 +94,8 @@ def _numbered(split: Callable[[str], list], buckets: int, tally: Callable | None
         rank = np.empty(len(raw), np.uint32)
         rank[order] = np.arange(len(raw), dtype=np.uint32)
         raw = [raw[i] for i in order]
-        home = np.fromiter((zlib.crc32(w) % buckets for w in raw), np.uint16, len(raw))
+        hashes = np.fromiter(map(zlib.crc32, raw), np.uint32, len(raw))
+        home = (hashes % buckets).astype(np.uint16)
         counts, first, ends = None, 0, np.cumsum(sizes)
         for i, part in enumerate(parts):
             part[:] = rank[part]
@@ -105,7 +106,8 @@ def _numbered(split: Callable[[str], list], buckets: int, tally: Callable | None
                 first = last
         ids = np.array([r[0] if r[0] is not None else 0 for r in rows], np.int64)
         missing = np.array([r[0] is None for r in rows], np.uint8)
-        yield block, -1, packed(ids, missing, np.array(sizes, np.uint32), parts, home), None
+        more = [hashes] if hashed else []
+        yield block, -1, packed(ids, missing, np.array(sizes, np.uint32), parts, home, *more), None
         parts.clear()
         for bucket in np.unique(home).tolist():
             own = np.flatnonzero(home == bucket)
@@ -148,17 +150,25 @@ def _numbered(split: Callable[[str], list], buckets: int, tally: Callable | None
 
 
 def number_words(
-    docs: DataFrame, split: Callable[[str], list], tally: Callable | None = None, block_bytes: int | None = None
+    docs: DataFrame, split: Callable[[str], list], tally: Callable | None = None, block_bytes: int | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """The words of ``docs`` (id, text and more columns) in blocks, written to the shared folder.
 
     ``tally`` may add arrays of numbers to each block's words: it gets the
     rows, the row and the word number of each place, and how many words there
     are. It may see a block's rows in several parts. Smaller blocks take less
-    memory and more disk; the results do not depend on them.
+    memory and more disk; the results do not depend on them. ``hashed`` keeps
+    the words' CRC-32 with their places, for ``in_order``.
     """
     buckets = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 60_000)
-    return written(docs.mapInArrow(_numbered(split, buckets, tally, block_bytes or BLOCK_BYTES), SCHEMA), "words")
+    return written(docs.mapInArrow(_numbered(split, buckets, tally, block_bytes or BLOCK_BYTES, hashed), SCHEMA), "words")
+
+
+def in_order(data: bytes) -> tuple[np.ma.MaskedArray, np.ndarray, np.ndarray]:
+    """A block's document ids, how many words each has, and the CRC-32 of every word in order."""
+    ids, missing, sizes, places, _, hashes = unpacked(data)
+    return np.ma.array(ids, mask=missing.astype(bool)), sizes.astype(np.int64), hashes[places]
 
 
 def distinct_words(table: pa.Table) -> tuple[list[bytes], list]:
@@ -201,7 +211,7 @@ def back_in_place(blocks: DataFrame, values: DataFrame, finish: Callable, schema
 
     def run(table: pa.Table) -> pa.Table:
         rows = sorted(zip(table["bucket"].to_pylist(), table["docs"].to_pylist()))
-        ids, missing, sizes, places, home = unpacked(rows[0][1])
+        ids, missing, sizes, places, home = unpacked(rows[0][1])[:5]
         parts = [unpacked(data) for _, data in rows[1:]]
         # words are numbered by frequency, values come bucket by bucket
         at = np.empty(len(home), np.int64)
