@@ -13,6 +13,8 @@ import numpy as np
 from bidlab.llm.linear import sigmoid
 
 CELLS = 33
+#: Results are looked up on a finer grid of the mixed log odds.
+FINE = 1024
 
 
 class Mixer:
@@ -20,30 +22,35 @@ class Mixer:
 
     def __init__(self, gates: int, start: list[float]) -> None:
         self.weights = np.tile(np.array(start, np.float32)[:, None], (1, gates))
-        self.map = np.tile(sigmoid(np.linspace(-8, 8, CELLS)), gates).astype(np.float32)
+        self.map = np.tile(sigmoid(np.linspace(-8, 8, CELLS)), (gates, 1))
+        self._chances = None
 
-    def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _mixed(self, odds: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
         mixed = odds[0] * self.weights[0].take(gate)
         for own, weights in zip(odds[1:], self.weights[1:]):
             mixed += own * weights.take(gate)
-        mixed = np.clip(mixed, -7.99, 7.99)
-        cell = (mixed + 8) * np.float32((CELLS - 1) / 16)
-        low = cell.astype(np.int64)
-        return mixed, low + gate * CELLS, cell - low
-
-    def learn(self, odds: np.ndarray, gate: np.ndarray, bit: np.ndarray, rate: float = 0.02) -> None:
-        """Learn from decisions whose outcome is ``bit``; ``odds`` has a row for each predictor."""
-        mixed, low, part = self._mixed(odds, gate)
+        return np.clip(mixed, -7.99, 7.99, out=mixed)
+
+    def learn(self, odds: list[np.ndarray], gate: np.ndarray, bit: np.ndarray, rate: float = 0.02) -> None:
+        """Learn from decisions whose outcome is ``bit``; ``odds`` has each predictor's log odds of a 1."""
+        mixed = self._mixed(odds, gate)
         miss = bit - sigmoid(mixed)
         gates = self.weights.shape[1]
         seen = np.maximum(np.bincount(gate, minlength=gates), 1)
         for own, weights in zip(odds, self.weights):
             weights += rate * np.bincount(gate, miss * own, gates) / seen
-        near = low + (part > 0.5)
-        np.add.at(self.map, near, (0.02 * (bit - self.map[near])).astype(np.float32))
-
-    def chance(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """The probability of a 1."""
-        mixed, low, part = self._mixed(odds, gate)
-        refined = self.map.take(low) * (1 - part) + self.map.take(low + 1) * part
-        return np.clip((1 / (1 + np.exp(-mixed)) + refined) / 2, 1e-4, 1 - 1e-4)
+        near = np.rint((mixed + 8) * (CELLS - 1) / 16).astype(np.int64)
+        np.add.at(self.map, (gate, near), 0.02 * (bit - self.map[gate, near]))
+        self._chances = None
+
+    def chance(self, odds: list[np.ndarray], gate: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """The probability of the outcomes ``bit``."""
+        if self._chances is None:
+            at = (np.arange(FINE) + 0.5) * 16 / FINE - 8
+            refined = np.array([np.interp(at, np.linspace(-8, 8, CELLS), row) for row in self.map])
+            one = np.clip((sigmoid(at) + refined) / 2, 1e-4, 1 - 1e-4)
+            self._chances = np.concatenate([1 - one, one]).astype(np.float32).ravel()
+        mixed = self._mixed(odds, gate)
+        mixed += 8
+        mixed *= FINE / 16
+        return self._chances.take(mixed.astype(np.int64) + (gate + bit * self.weights.shape[1]) * FINE)

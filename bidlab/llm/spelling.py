@@ -90,6 +90,5 @@ class SpellingModel:
         data, hashes, starts = _contexts(words)
         total = np.zeros(len(data))
         for slots, bit in _decisions(data, hashes):
-            one = self.mixer.chance(*self._opinions(slots, bit, counted))
-            total += np.log10(np.where(bit == 1, one, 1 - one))
+            total += np.log10(self.mixer.chance(*self._opinions(slots, bit, counted), bit))
         return np.add.reduceat(total, starts)

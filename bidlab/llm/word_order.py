@@ -19,9 +19,10 @@ from bidlab.llm.mixing import Mixer
 
 CODE_BITS, SLOT_BITS = 12, 21
 CODES, SLOTS, ORDERS = 1 << CODE_BITS, 1 << SLOT_BITS, 2
+NEAR = 4
 LEVELS = 6
 BATCH = 250
-CHUNK = 1 << 16
+CHUNK = 1 << 14
 
 
 def codes(hashes: np.ndarray) -> np.ndarray:
@@ -43,14 +44,21 @@ def _contexts(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
 
 
 def _decisions(code: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple]:
-    """For each bit of the codes: the bits before it as a number, the predictors' slots, and the bit."""
-    for left in range(CODE_BITS - 1, -1, -1):
-        node = (code >> (left + 1)) | (CODES >> (left + 1))
-        salt = node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        slots = [
-            ((c + salt) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in contexts
-        ]
-        yield node, slots, (code >> left) & 1
+    """For each bit of the codes: the bits before it as a number, the predictors' slots, and the bit.
+
+    The slots of ``NEAR`` bits in a row lie side by side, so they are in the processor's cache together.
+    """
+    for done in range(CODE_BITS):
+        left = CODE_BITS - 1 - done
+        node = (code >> (left + 1)) | (1 << done)
+        if done % NEAR == 0:
+            salt = node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+            first = [
+                ((c + salt) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)).view(np.int64) for c in contexts
+            ]
+        step = 1 << done % NEAR
+        own = (node & (step - 1)) | step
+        yield node, [slot ^ own for slot in first], (code >> left) & 1
 
 
 def count_followers(counts: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> None:
@@ -116,7 +124,7 @@ class WordOrderModel:
                 seen = seen - step * ((there > 0) & (there < 255))
             odds.append(self.odds.take(seen))
             gate = gate * LEVELS + self.level.take(seen)
-        return np.stack(odds), gate
+        return odds, gate
 
     def _learn(self, hashes: np.ndarray, starts: np.ndarray) -> None:
         code = codes(hashes)
@@ -128,7 +136,7 @@ class WordOrderModel:
         for at in range(0, len(code), BATCH):
             part = slice(at, at + BATCH)
             for odds, gate, bit in steps:
-                self.mixer.learn(odds[:, part], gate[part], bit[part])
+                self.mixer.learn([own[part] for own in odds], gate[part], bit[part])
 
     def log10(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log10 probability of each word's code after the words before it, and the language at that place."""
@@ -139,7 +147,6 @@ class WordOrderModel:
             part = slice(at, at + CHUNK)
             chance = np.ones(len(code[part]))
             for node, slots, bit in _decisions(code[part], [c[part] for c in contexts]):
-                one = self.mixer.chance(*self._opinions(node, slots, language[part]))
-                chance *= np.where(bit == 1, one, 1 - one)
+                chance *= self.mixer.chance(*self._opinions(node, slots, language[part]), bit)
             total[part] = np.log10(chance)
         return total, language
