@@ -48,9 +48,14 @@ def in_partitions(table: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``rows`` over the partitions they belong to, one task each; others stay."""
+    """Write ``rows`` over the partitions they belong to, one task each; others stay.
+
+    The number of tasks is given, so that adaptive execution does not merge many
+    small partitions into one task that writes all their files in turn.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartition(*partition_cols)
+        rows.repartition(tasks, *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -68,3 +68,11 @@ def test_tables_equal_a_full_rebuild(spark, scratch, deliveries, start, read, ex
         start(stream, f"{scratch}/store", f"{scratch}/table", f"{scratch}/state", f"{scratch}/staging").awaitTermination()
     got = read(spark, f"{scratch}/table")
     same(got, expected(bid_rows(spark, [r for rows in deliveries for r in rows])).select(*got.columns))
+
+
+def test_weeks_of_bids_take_few_files(spark, scratch):
+    sent(spark, [[{"bid_id": day, "Date": f"2018/01/{day:02d}"} for day in range(1, 29)]], f"{scratch}/in")
+    start_hourly_means(
+        read_bid_stream(spark, f"{scratch}/in"), f"{scratch}/store", f"{scratch}/table", f"{scratch}/state", f"{scratch}/staging"
+    ).awaitTermination()
+    assert len(spark.read.parquet(f"{scratch}/table").inputFiles()) == 4
