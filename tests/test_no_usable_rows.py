@@ -28,3 +28,8 @@ def feed(spark, tmp_path_factory):
 def test_jobs_return_no_rows(spark, feed, job):
     assert catalog.feature_table_build(spark, feed).count() > 0
     assert getattr(catalog, job)(spark, feed).collect() == []
+
+
+def test_report_counts_no_scored_row(spark, feed):
+    assert [tuple(r) for r in catalog.model_scoring_report(spark, feed).collect()] == [("all", 0, None, None, None)]
+    assert catalog.model_result(spark, feed).n_set_aside > 0
