@@ -23,7 +23,7 @@ def feed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    "feature_assembly", "marginal_cost_model", "fuel_evaluation", "gbt_training", "feature_importance", "important_features", "saved_model_scoring",
+    "feature_assembly", "marginal_cost_model", "fuel_evaluation", "gbt_training", "feature_importance", "important_features", "saved_model_scoring", "test_scoring",
 ])
 def test_jobs_return_no_rows(spark, feed, job):
     assert catalog.feature_table_build(spark, feed).count() > 0
