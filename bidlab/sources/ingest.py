@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bidlab.functions import nan_to_null, parse_market_date
 from bidlab.operators.bids import dedupe_deliveries
+from bidlab.operators.sizing import is_large, spread
 from bidlab.sources.writers import write_table
 
 CLEAN_COLUMNS = (
@@ -53,10 +54,12 @@ def validate_bids(bids: DataFrame) -> tuple[DataFrame, DataFrame]:
     are identical copies, so each side is filtered first and de-duplicated
     after: the accepted side carries the one large de-duplication shuffle,
     the rejected side shuffles only the rare rejected rows (four columns).
+    A large feed is dealt by ``bid_id`` to as many tasks as its bids need.
     """
     classified = classify_bids(bids)
+    accepted, rows = accepted_rows(classified), bids.count()
     return (
-        dedupe_deliveries(accepted_rows(classified)),
+        dedupe_deliveries(spread(accepted, rows, "bid_id") if is_large(bids, rows) else accepted),
         dedupe_deliveries(rejected_rows(classified)),
     )
 
