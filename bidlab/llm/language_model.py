@@ -8,9 +8,9 @@ languages; the document's own words tell its language, so the score needs no
 label. A word that no training document has is spelled out byte by byte
 (``spelling``), by mixing too.
 
-Words are counted once per distinct word (see ``vocabulary``). The driver gets
-only sums, tables of fixed size, and a bounded sample of words and documents to
-learn the mixing weights from.
+Words are counted once per distinct word (see ``vocabulary``). The mixing weights
+are learned from all training documents and all their distinct words. The driver
+gets only sums and tables of fixed size.
 """
 
 from __future__ import annotations
@@ -23,19 +23,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlab.llm import spelling, word_order
+from bidlab.llm import mixing, spelling, word_order
 from bidlab.llm.spelling import SpellingModel
 from bidlab.llm.stages import written
-from bidlab.llm.vocabulary import back_in_place, distinct_words, in_buckets, in_order, number_words, packed, unpacked
+from bidlab.llm.vocabulary import (
+    back_in_place, distinct_words, in_buckets, in_order, number_words, packed, packed_words, unpacked, unpacked_words,
+)
 from bidlab.llm.word_order import CODES, WordOrderModel
 from bidlab.llm.words import LOWER
 
 FOLDS, HELD_OUT = 7, 2
 LANGUAGES = 7
-#: Bounds of the samples that mixing weights are learned from.
-SAMPLE_WORDS = 20_000
-SAMPLE_DOCUMENTS, SAMPLE_LENGTH = 120, 2_000
 PIECES = 64
+#: Distinct words whose spelling is looked at together.
+SPELLED = 20_000
 #: How many parts' tables one task adds up at a time.
 MERGED = 64
 #: Documents are scored together up to this many words.
@@ -100,6 +101,7 @@ class LanguageModel:
     def __init__(
         self, sums: np.ndarray, masses: np.ndarray, spelled: SpellingModel, followers: np.ndarray, sample: list[np.ndarray]
     ) -> None:
+        """``sample``: see ``WordOrderModel``."""
         self.distinct, once = sums[:2]
         self.total = sums[2:].sum()
         self.prior = (sums[2:] + 1) / (sums[2:] + 1).sum()
@@ -118,8 +120,8 @@ class LanguageModel:
         logs[:, known] = np.log10(weight / self.mass[:, word_order.codes(hashes[known])])
         if self.new < 1:
             logs[:, known] += np.log10(1 - self.new)
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
+        for at in range(0, len(new), SPELLED):
+            part = new[at : at + SPELLED]
             logs[:, part] = self.spelling.log10([words[i] for i in part], False) + np.log10(self.new)
         return np.minimum(logs, 0)
 
@@ -133,54 +135,64 @@ class LanguageModel:
         return coded
 
 
-def _counted(sample: int) -> Callable:
-    """Sums, code masses, spelling counts and a few words of each bucket; the spelling counts in pieces."""
+def _counted(table: pa.Table) -> pa.Table:
+    """Sums of a bucket (piece -1), its training words (-2), and its spelling counts and code masses in pieces."""
+    words, lists = distinct_words(table)
+    counts = _merged(words, lists)
+    known = sorted((words[i] for i in np.flatnonzero(counts.sum(0))), key=zlib.crc32)
+    known = [known[at : at + SPELLED] for at in range(0, len(known), SPELLED)]
+    bits = np.zeros((spelling.ORDERS, 2 * spelling.SLOTS), np.uint32)
+    for part in known:
+        bits += spelling.count_bits(part)
+    masses = _masses(_hashes(words), counts).ravel()
+    return pa.table({
+        "piece": pa.array([-1, *range(PIECES + 1), *[-2] * len(known)], pa.int32()),
+        "sums": pa.array([_sums(counts), *[None] * (PIECES + 1 + len(known))], pa.list_(pa.float64())),
+        "bits": pa.array([None, *map(packed, bits.reshape(PIECES, -1)), packed(masses), *map(packed_words, known)], pa.binary()),
+    })
 
-    def run(table: pa.Table) -> pa.Table:
-        words, lists = distinct_words(table)
-        counts = _merged(words, lists)
-        known = [words[i] for i in np.flatnonzero(counts.sum(0))]
-        bits = np.zeros((spelling.ORDERS, 2 * spelling.SLOTS), np.uint32)
-        for at in range(0, len(known), 20_000):
-            bits += spelling.count_bits(known[at : at + 20_000])
-        masses = _masses(_hashes(words), counts).ravel()
-        return pa.table({
-            "piece": pa.array([-1, *range(PIECES + 1)], pa.int32()),
-            "sums": pa.array([_sums(counts), *[None] * (PIECES + 1)], pa.list_(pa.float64())),
-            "some": pa.array([sorted(known, key=zlib.crc32)[:sample], *[None] * (PIECES + 1)], pa.list_(pa.binary())),
-            "bits": pa.array([None, *map(packed, bits.reshape(PIECES, -1)), packed(masses)], pa.binary()),
-        })
 
-    return run
+def _training(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of a block's training documents, and where each begins."""
+    ids, sizes, hashes = in_order(data)
+    learned = np.array([not held_out(i) for i in ids.tolist()])
+    hashes, sizes = hashes[np.repeat(learned, sizes)], sizes[learned]
+    return hashes, np.cumsum(sizes) - sizes
+
+
+def _runs(starts: np.ndarray, words: int) -> Iterator[tuple[slice, slice]]:
+    """Documents that are taken together, and their words; ``starts`` says where each document begins."""
+    first = np.flatnonzero(np.diff(starts // RUN, prepend=-1)).tolist()
+    for a, b in zip(first, [*first[1:], len(starts)]):
+        yield slice(a, b), slice(int(starts[a]), int(starts[b]) if b < len(starts) else words)
 
 
 def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What follows what in the training documents of some blocks, in pieces; and the beginnings of a few of them."""
+    """What follows what in the training documents of some blocks, in pieces."""
     counts = np.zeros((word_order.ORDERS, 2 * word_order.SLOTS), np.uint32)
-    some, part = [], None
+    part = None
     for batch in batches:
         for block, data in zip(batch["block"], batch["docs"]):
             part = part or zlib.crc32(block.as_py().encode()) >> 1
-            ids, sizes, hashes = in_order(data.as_py())
-            learned = np.array([not held_out(i) for i in ids.tolist()])
-            hashes, sizes = hashes[np.repeat(learned, sizes)], sizes[learned]
-            starts = np.cumsum(sizes) - sizes
-            word_order.count_followers(counts, hashes, starts)
-            ranked = sorted((zlib.crc32(b"%d" % i), at) for i, at in zip(ids[learned].tolist(), range(len(starts))))
-            for rank, at in ranked[:SAMPLE_DOCUMENTS]:
-                some.append((rank, hashes[starts[at] : starts[at] + min(sizes[at], SAMPLE_LENGTH)].copy()))
-            some = sorted(some, key=lambda found: found[0])[:SAMPLE_DOCUMENTS]
+            word_order.count_followers(counts, *_training(data.as_py()))
     if part is None:
         return
     pieces = [packed(piece, level=1) for piece in counts.reshape(PIECES, -1)]
     yield pa.record_batch({
-        "part": pa.array([part] * (PIECES + len(some)), pa.int64()),
-        "piece": pa.array([*range(PIECES), *[-1] * len(some)], pa.int32()),
-        "rank": pa.array([*[None] * PIECES, *(rank for rank, _ in some)], pa.int64()),
-        "bits": pa.array([*pieces, *(packed(words) for _, words in some)], pa.binary()),
+        "part": pa.array([part] * PIECES, pa.int64()), "piece": pa.array(range(PIECES), pa.int32()), "bits": pa.array(pieces, pa.binary()),
     })
 
 
+def _spelling_lesson(model: SpellingModel, mixer: mixing.Mixer, data: bytes) -> None:
+    model.teach(mixer, unpacked_words(data))
+
+
+def _order_lesson(model: WordOrderModel, mixer: mixing.Mixer, data: bytes) -> None:
+    hashes, starts = _training(data)
+    for docs, words in _runs(starts, len(hashes)):
+        model.teach(mixer, hashes[words], starts[docs] - words.start)
+
+
 def _added(table: pa.Table) -> pa.Table:
     total = sum(unpacked(data.as_py())[0] for data in table["bits"])
     return pa.table({"piece": table["piece"][:1], "bits": pa.array([packed(total, level=1)], pa.binary())})
@@ -197,35 +209,29 @@ def _pieces(df: DataFrame) -> list[np.ndarray]:
 
 def learn(blocks: DataFrame) -> LanguageModel | None:
     """The model of all training words in ``blocks``; None if there are no words at all."""
-    buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = written(
-        blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(
-            _counted(-(-SAMPLE_WORDS // buckets)), "piece int, sums array<double>, some array<binary>, bits binary"
-        ),
+        blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(_counted, "piece int, sums array<double>, bits binary"),
         "word-counts",
     )
-    heads = counted.where("piece < 0").select(F.posexplode("sums").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x"))
+    heads = counted.where("piece = -1").select(F.posexplode("sums").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x"))
     sums = np.array([r.x for r in heads.orderBy("i").collect()])
     if not len(sums):
         return None
-    some = counted.where("piece < 0").select(F.explode("some").alias("word")).collect()
     *bits, masses = _pieces(counted.where("piece >= 0").groupBy("piece").applyInArrow(_added, "piece int, bits binary"))
-    spelled = SpellingModel(
-        np.concatenate(bits).reshape(spelling.ORDERS, -1), sorted((bytes(r.word) for r in some), key=zlib.crc32)
-    )
+    spelled = SpellingModel(np.concatenate(bits).reshape(spelling.ORDERS, -1), [])
+    mixing.fit(spelled, counted.where("piece = -2").select("bits"), _spelling_lesson)
+    documents = blocks.where("bucket < 0")
     following = written(
-        blocks.where("bucket < 0").select("block", "docs").mapInArrow(_followers, "part long, piece int, rank long, bits binary"),
-        "followers",
+        documents.select("block", "docs").mapInArrow(_followers, "part long, piece int, bits binary"), "followers"
     )
     parts = -(-following.where("piece = 0").count() // MERGED)
-    tables = following.where("piece >= 0")
+    tables = following
     if parts > 1:
         tables = tables.groupBy("piece", F.pmod("part", F.lit(parts))).applyInArrow(_added, "piece int, bits binary")
     followers = np.concatenate(_pieces(tables.groupBy("piece").applyInArrow(_in_bytes, "piece int, bits binary")))
-    sample = following.where("piece < 0").orderBy("rank", "bits").limit(SAMPLE_DOCUMENTS).collect()
-    return LanguageModel(
-        sums, masses.reshape(-1, CODES), spelled, followers.reshape(word_order.ORDERS, -1), [unpacked(r.bits)[0] for r in sample]
-    )
+    model = LanguageModel(sums, masses.reshape(-1, CODES), spelled, followers.reshape(word_order.ORDERS, -1), [])
+    mixing.fit(model.order, documents.select("docs"), _order_lesson)
+    return model
 
 
 def score_documents(docs: DataFrame, language_col: str = "lang") -> DataFrame:
@@ -271,12 +277,10 @@ def score_documents(docs: DataFrame, language_col: str = "lang") -> DataFrame:
         size = add(sizes.astype(np.int64) + 1)
         known = seen > 0
         score = np.empty(len(counts))
-        runs = np.flatnonzero(np.diff(starts // RUN, prepend=-1))
-        for first, last in zip(runs, [*runs[1:], len(counts)]):
-            here = places[starts[first] : starts[last - 1] + counts[last - 1]]
-            begins = starts[first:last] - starts[first]
-            words = own.log10(hashes[here], known[here], [log[here] for log in logs], begins)
-            score[first:last] = np.add.reduceat(words, begins)
+        for docs, words in _runs(starts, len(places)):
+            here, begins = places[words], starts[docs] - words.start
+            logs_here = own.log10(hashes[here], known[here], [log[here] for log in logs], begins)
+            score[docs] = np.add.reduceat(logs_here, begins)
         return pa.table({
             "doc_id": doc_ids, "held_out": pa.array([held_out(i) for i in doc_ids.to_pylist()], pa.bool_()),
             "n_tokens": counts, "n_known": add(known.astype(np.int64)),

@@ -15,7 +15,8 @@ from bidlab.llm.mixing import Mixer
 ORDERS, SLOT_BITS = 4, 18
 SLOTS = 1 << SLOT_BITS
 GATES = 8
-STEP = 200
+#: Bytes learned at a time: a hundredth of what there is, within these bounds.
+STEPS = 200, 4_000
 
 
 def _contexts(words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -63,15 +64,25 @@ class SpellingModel:
     """Predictors' counts and how to mix their opinions."""
 
     def __init__(self, counts: np.ndarray, sample: list[bytes]) -> None:
-        """``sample``: words that were counted, to learn the weights from."""
+        """``sample``: words that were counted, to learn the weights from at once; see also ``teach``."""
         self.counts = counts
-        self.mixer = Mixer(GATES, [1 / ORDERS] * ORDERS)
+        self.mixer = self.new_mixer()
         if sample:
-            data, hashes, _ = _contexts(sample)
-            steps = [(self._opinions(slots, bit, True), bit) for slots, bit in _decisions(data, hashes)]
-            for at in range(0, len(data), STEP):
-                for (opinions, gate), bit in steps:
-                    self.mixer.learn(opinions[:, at : at + STEP], gate[at : at + STEP], bit[at : at + STEP])
+            self.teach(self.mixer, sample)
+
+    @staticmethod
+    def new_mixer() -> Mixer:
+        return Mixer(GATES, [1 / ORDERS] * ORDERS)
+
+    def teach(self, mixer: Mixer, words: list[bytes]) -> None:
+        """Let ``mixer`` learn from words that were counted."""
+        data, hashes, _ = _contexts(words)
+        steps = [(self._opinions(slots, bit, True), bit) for slots, bit in _decisions(data, hashes)]
+        size = int(np.clip(len(data) // 100, *STEPS))
+        for at in range(0, len(data), size):
+            part = slice(at, at + size)
+            for (opinions, gate), bit in steps:
+                mixer.learn(opinions[:, part], gate[part], bit[part])
 
     def _opinions(self, slots: list[np.ndarray], bit: np.ndarray, counted: bool) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log odds of a 1, and the weight set; ``counted`` words are taken out of the counts."""

@@ -21,7 +21,8 @@ CODE_BITS, SLOT_BITS = 12, 21
 CODES, SLOTS, ORDERS = 1 << CODE_BITS, 1 << SLOT_BITS, 2
 NEAR = 4
 LEVELS = 6
-BATCH = 250
+#: Words learned at a time: a hundredth of what there is, within these bounds.
+STEPS = 250, 4_000
 CHUNK = 1 << 14
 
 
@@ -84,7 +85,7 @@ class WordOrderModel:
     def __init__(self, mass: np.ndarray, prior: np.ndarray, counts: np.ndarray, sample: list[np.ndarray]) -> None:
         """``mass``: how common each code is, by language; ``counts``: pairs in bytes, an array for each context.
 
-        ``sample``: hashed words of some documents that were counted, to learn the weights from.
+        ``sample``: hashed words of documents that were counted, to learn the weights from at once; see also ``teach``.
         """
         share = (mass + 0.01) / (mass + 0.01).sum(1, keepdims=True)
         self.prior, self.share = np.log(prior), np.log(share).astype(np.float32)
@@ -96,10 +97,14 @@ class WordOrderModel:
         zeros, ones = np.arange(1 << 16) & 255, np.arange(1 << 16) >> 8
         self.odds = np.log((ones + 0.2) / (zeros + 0.2)).astype(np.float32)
         self.level = np.minimum(np.log2(zeros + ones + 1), LEVELS - 1).astype(np.int64)
-        self.mixer = Mixer(LEVELS**ORDERS, [0.8, 0.2, 0.2])
+        self.mixer = self.new_mixer()
         if sample:
             sizes = np.array([len(s) for s in sample])
-            self._learn(np.concatenate(sample), np.cumsum(sizes) - sizes)
+            self.teach(self.mixer, np.concatenate(sample), np.cumsum(sizes) - sizes)
+
+    @staticmethod
+    def new_mixer() -> Mixer:
+        return Mixer(LEVELS**ORDERS, [0.8, 0.2, 0.2])
 
     def languages(self, code: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The language that fits best with the words before each word."""
@@ -126,17 +131,15 @@ class WordOrderModel:
             gate = gate * LEVELS + self.level.take(seen)
         return odds, gate
 
-    def _learn(self, hashes: np.ndarray, starts: np.ndarray) -> None:
-        code = codes(hashes)
+    def teach(self, mixer: Mixer, hashes: np.ndarray, starts: np.ndarray) -> None:
+        """Let ``mixer`` learn from documents that were counted."""
+        code, contexts = codes(hashes), _contexts(hashes, starts)
         language = self.languages(code, starts)
-        steps = [
-            (*self._opinions(node, slots, language, bit), bit)
-            for node, slots, bit in _decisions(code, _contexts(hashes, starts))
-        ]
-        for at in range(0, len(code), BATCH):
-            part = slice(at, at + BATCH)
-            for odds, gate, bit in steps:
-                self.mixer.learn([own[part] for own in odds], gate[part], bit[part])
+        size = int(np.clip(len(code) // 100, *STEPS))
+        for at in range(0, len(code), size):
+            part = slice(at, at + size)
+            for node, slots, bit in _decisions(code[part], [c[part] for c in contexts]):
+                mixer.learn(*self._opinions(node, slots, language[part], bit), bit)
 
     def log10(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log10 probability of each word's code after the words before it, and the language at that place."""

@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 
 from bidlab.llm import vocabulary, word_order
-from bidlab.llm.language_model import LanguageModel, _hashes, _masses, _sums, score_documents
+from bidlab.llm.language_model import LanguageModel, _hashes, _masses, _sums, _tally, _words, learn, score_documents
 from bidlab.llm.spelling import SpellingModel, count_bits
 
 
@@ -107,3 +107,13 @@ def test_context_mixing_beats_even_weights():
     counts = count_bits(words[1000:])
     learned, even = SpellingModel(counts, words[1000:4000]), SpellingModel(counts, [])
     assert learned.log10(words[:1000], False).mean() > even.log10(words[:1000], False).mean()
+
+
+def test_weights_are_learned_from_all_training_documents(spark):
+    rng = random.Random(5)
+    texts = {i: " ".join(rng.choices(["ab", "cd", "efg", f"w{i}"], k=2_500 if i < 3 else 20)) for i in range(400)}
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, language string")
+    model = learn(vocabulary.number_words(docs.repartition(3), _words, _tally(["x"]), hashed=True))
+    training = [w for i, t in texts.items() if zlib.crc32(b"%d" % i) % 7 != 2 for w in _words(t)]
+    assert model.order.mixer.seen.sum() == word_order.CODE_BITS * len(training)
+    assert model.spelling.mixer.seen.sum() == 8 * sum(len(w) + 1 for w in set(training))
