@@ -19,13 +19,16 @@ def start_hourly_means(
     store_path: str,
     table_path: str,
     checkpoint_dir: str,
-    staging_root: str,
+    staging_root: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the running means; updated hours replace theirs in ``table_path``."""
+    """Start the running means; updated hours replace theirs in ``table_path``.
+
+    Nothing is staged any more; ``staging_root`` is accepted for existing callers.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(offered_bids(batch), store_path, table_path, staging_root, hourly)
+        fold_batch(offered_bids(batch), batch_id, store_path, table_path, hourly)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -1,16 +1,12 @@
-"""Keyed upsert into a partitioned parquet table.
-
-Plain parquet has no ``MERGE``; this does the same at partition granularity.
-The rows of the partitions an update touches are read, the updated keys are
-replaced, and only those partitions are rewritten with dynamic partition
-overwrite. The merged rows are first written to a staging folder of their own,
-which is removed afterwards, so the job never reads and overwrites the same
-files at once. A replayed update writes the same partitions again.
+"""Updates of parquet tables by micro-batches.
+
+Plain parquet has no ``MERGE``. A batch either adds a folder of its own, or the
+partitions that it touches are computed again from other tables and written
+with dynamic partition overwrite. A replayed batch writes the same again.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +30,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hadoop_path))
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """The folder of one micro-batch in the table at ``path``; readers see the column ``batch_id``."""
+    return f"{path}/batch_id={batch_id}"
+
+
 def in_partitions(table: DataFrame, touched: DataFrame) -> DataFrame:
     """The rows of ``table`` whose partition is listed in ``touched``.
 
@@ -61,25 +62,3 @@ def replace_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]
         .partitionBy(*partition_cols)
         .parquet(path)
     )
-
-
-def merge_by_key(
-    updates: DataFrame, path: str, key: str, partition_cols: Sequence[str], staging_root: str
-) -> None:
-    """Upsert ``updates`` into the table at ``path`` by ``key``.
-
-    A key must always fall into the same partition. Rows of the touched
-    partitions whose key is not updated are kept; updated keys take the new
-    row; other partitions are not touched.
-    """
-    spark = updates.sparkSession
-    if not table_exists(spark, path):
-        replace_partitions(updates, path, partition_cols)
-        return
-    current = in_partitions(spark.read.parquet(path), updates.select(*partition_cols).distinct())
-    kept = current.join(updates.select(key), key, "left_anti").select(*updates.columns)
-    staging = f"{staging_root}/merge-{uuid.uuid4().hex}"
-    kept.unionByName(updates).write.parquet(staging)
-    replace_partitions(spark.read.parquet(staging), path, partition_cols)
-    fs, staged = _file_system(spark, staging)
-    fs.delete(staged, True)

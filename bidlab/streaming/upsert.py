@@ -22,14 +22,17 @@ def start_profile_upsert(
     store_path: str,
     profile_path: str,
     checkpoint_dir: str,
-    staging_root: str,
+    staging_root: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start folding the bid stream into the profile table."""
+    """Start folding the bid stream into the profile table.
+
+    Nothing is staged any more; ``staging_root`` is accepted for existing callers.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         known = offered_bids(batch).where(F.col("company").isNotNull() & F.col("PP").isNotNull())
-        fold_batch(known, store_path, profile_path, staging_root, lambda bids: daily_profiles(hourly(bids)))
+        fold_batch(known, batch_id, store_path, profile_path, lambda bids: daily_profiles(hourly(bids)))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

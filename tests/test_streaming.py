@@ -76,3 +76,15 @@ def test_weeks_of_bids_take_few_files(spark, scratch):
         read_bid_stream(spark, f"{scratch}/in"), f"{scratch}/store", f"{scratch}/table", f"{scratch}/state", f"{scratch}/staging"
     ).awaitTermination()
     assert len(spark.read.parquet(f"{scratch}/table").inputFiles()) == 4
+
+
+def test_stored_bids_are_not_written_again(spark, scratch):
+    stored = []
+    for i in (1, 2):
+        sent(spark, [[{"bid_id": i, "Price": 10.0 * i}]], f"{scratch}/in")
+        start_hourly_means(
+            read_bid_stream(spark, f"{scratch}/in"), f"{scratch}/store", f"{scratch}/table", f"{scratch}/state"
+        ).awaitTermination()
+        stored.append(set(spark.read.parquet(f"{scratch}/store").inputFiles()))
+    assert len(stored[0]) == 1 and stored[0] < stored[1]
+    assert [r.Price for r in read_hourly_means(spark, f"{scratch}/table").collect()] == [15.0]
