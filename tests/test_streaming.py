@@ -88,3 +88,12 @@ def test_stored_bids_are_not_written_again(spark, scratch):
         stored.append(set(spark.read.parquet(f"{scratch}/store").inputFiles()))
     assert len(stored[0]) == 1 and stored[0] < stored[1]
     assert [r.Price for r in read_hourly_means(spark, f"{scratch}/table").collect()] == [15.0]
+
+
+def test_ingest_of_many_arrival_days_takes_few_files(spark, scratch):
+    days = [{"bid_id": d, "MC": -0.0, "received_at": dt.datetime(2018, 1, d, 8)} for d in range(1, 29)]
+    sent(spark, [days], f"{scratch}/in")
+    start_bid_ingest(spark, f"{scratch}/in", f"{scratch}/clean", f"{scratch}/aside", f"{scratch}/state").awaitTermination()
+    clean = read_clean_bids(spark, f"{scratch}/clean")
+    assert clean.count() == 28 and len(clean.inputFiles()) <= 8
+    assert {str(r.MC) for r in clean.collect()} == {"-0.0"}
